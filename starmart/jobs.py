@@ -14,7 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans import orders as _o
 from starmart.plans import reports as _r
+from starmart.plans import staff as _s
 from starmart.schema import Star
 from starmart.sources.warehouse import Warehouse, workspace
 
@@ -112,3 +114,42 @@ def products_above_mean_stock(spark: SparkSession, source_dir: str) -> DataFrame
     from starmart.operators.clean import type_products
 
     return _r.products_above_mean_stock(type_products(read_input(spark, source_dir, "raw_products")))
+
+
+# --- Order, inventory and staff exercises ---------------------------------------
+
+def _on_tables(fn, *tables: str, **params):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(*[read_input(spark, source_dir, t) for t in tables], **params)
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+distinct_colors = _on_tables(_o.distinct_colors, "product_list")
+lookup_orders_by_date = _on_tables(_o.lookup_orders_by_date, "order_headers")
+lookup_people_by_name = _on_tables(_o.lookup_people_by_name, "people")
+order_baskets = _on_tables(_o.order_baskets, "order_details")
+large_stock_rows = _on_tables(_o.large_stock_rows, "inventory")
+product_stock_totals = _on_tables(_o.product_stock_totals, "inventory")
+net_line_revenue = _on_tables(_o.net_line_revenue, "order_details")
+price_point_sales = _on_tables(_o.price_point_sales, "order_details")
+best_price_point = _on_tables(_o.best_price_point, "order_details")
+order_totals = _on_tables(_o.order_totals, "order_details")
+busy_territories = _on_tables(_o.busy_territories, "order_headers")
+customer_loyalty_tiers = _on_tables(_o.customer_loyalty_tiers, "order_headers")
+customer_order_counts = _on_tables(_o.customer_order_counts, "order_headers", "people")
+territory_orders = _on_tables(_o.territory_orders, "order_headers", "territories")
+segment_revenue = _on_tables(_o.segment_revenue, "order_headers")
+territory_revenue_share = _on_tables(_o.territory_revenue_share, "order_headers")
+territory_revenue = _on_tables(_o.territory_revenue, "order_headers", "territories")
+seller_roster = _on_tables(_o.seller_roster, "order_headers", "employees", "territories")
+add_two_integers = _on_tables(_o.add_two_integers, "inventory")
+staff_inner_join = _on_tables(_s.staff_inner_join, "employees", "departments")
+staff_left_join = _on_tables(_s.staff_left_join, "employees", "departments")
+staff_right_join = _on_tables(_s.staff_right_join, "employees", "departments")
+staff_full_join = _on_tables(_s.staff_full_join, "employees", "departments")
+birth_date_parts = _on_tables(_s.birth_date_parts, "employees")
+headcount_by_title = _on_tables(_s.headcount_by_title, "employees")
+headcount_by_department = _on_tables(_s.headcount_by_department, "employees")
