@@ -13,11 +13,18 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.operators import changes as _changes
+from starmart.operators import checks as _checks
+from starmart.operators import clean as _clean
+from starmart.operators import load as _load
+from starmart.plans import refresh as _refresh
 from starmart.plans import orders as _o
 from starmart.plans import reports as _r
 from starmart.plans import staff as _s
 from starmart.schema import Star
+from starmart.sources.layout import write_clustered
 from starmart.sources.warehouse import Warehouse, workspace
 
 _lock = threading.Lock()
@@ -153,3 +160,163 @@ staff_full_join = _on_tables(_s.staff_full_join, "employees", "departments")
 birth_date_parts = _on_tables(_s.birth_date_parts, "employees")
 headcount_by_title = _on_tables(_s.headcount_by_title, "employees")
 headcount_by_department = _on_tables(_s.headcount_by_department, "employees")
+
+
+# --- The load and its checks -----------------------------------------------------
+
+def _raw(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_input(spark, source_dir, "raw_sales"), read_input(spark, source_dir, "raw_products")
+
+
+def clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed and cleaned sales rows."""
+    return _clean.clean_sales(read_input(spark, source_dir, "raw_sales"))
+
+
+def _load_one(name: str):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        wh = new_warehouse(spark, f"load-{name}")
+        _load.load_tables(wh, *_raw(spark, source_dir), (name,))
+        return wh.table(name)
+
+    job.__name__ = f"load_{name}"
+    job.__doc__ = f"Build and publish the {name} table from the input folder; returns it."
+    return job
+
+
+load_markets = _load_one("markets")
+load_customers = _load_one("customers")
+load_brands = _load_one("brands")
+load_products = _load_one("products")
+load_sellers = _load_one("sellers")
+load_invoices = _load_one("invoices")
+load_lines = _load_one("lines")
+
+
+def load_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the whole star into a new warehouse; returns the total row count per table."""
+    wh = new_warehouse(spark, "load-star")
+    _load.load_star(wh, *_raw(spark, source_dir))
+    return _load.load_summary(wh.star())
+
+
+def reload_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star, then load the same input again; returns the row counts after the second run."""
+    wh = new_warehouse(spark, "reload-star")
+    _load.load_star(wh, *_raw(spark, source_dir))
+    _load.load_star(wh, *_raw(spark, source_dir))
+    return _load.load_summary(wh.star())
+
+
+def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total row count of each star table of the published load."""
+    return _load.load_summary(published_star(spark, source_dir))
+
+
+def validate_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The load gate's rule counts over a freshly built, unpublished star."""
+    wh = new_warehouse(spark, "validate-star")
+    return _checks.validate_star(_load.build_unpublished(spark, wh, *_raw(spark, source_dir)))
+
+
+def duplicate_product_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids that occur more than once in the typed product file."""
+    return _checks.duplicate_keys(_clean.type_products(read_input(spark, source_dir, "raw_products")), "product_id")
+
+
+def orphan_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product requests naming a product missing from the typed product file."""
+    products = _clean.type_products(read_input(spark, source_dir, "raw_products"))
+    requests = read_input(spark, source_dir, "product_requests")
+    return _checks.orphan_rows(requests, products, "product_id").select("request_id", "action", "product_id")
+
+
+def column_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Required NULLs and over-length text per column of the published star."""
+    return _checks.column_violations(published_star(spark, source_dir))
+
+
+def cluster_invoices_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the published invoices ordered by sale date; returns the stored copy."""
+    invoices = published_star(spark, source_dir).invoices
+    path = f"{workspace(spark)}/starmart/clustered-{uuid.uuid4().hex[:12]}/invoices_by_date"
+    return write_clustered(invoices, path, ["sale_date", "invoice_id"])
+
+
+def refresh_reporting_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nightly workload: load the star, then store the five views and the calendar as tables."""
+    wh = new_warehouse(spark, "nightly")
+    _load.load_star(wh, *_raw(spark, source_dir))
+    return _refresh.refresh_reporting_tables(wh, f"{wh.root}/reporting")
+
+
+# --- Changes ---------------------------------------------------------------------
+
+def _branch(spark: SparkSession, source_dir: str, purpose: str) -> Warehouse:
+    base = published_warehouse(spark, source_dir)
+    return base.branch(f"{workspace(spark)}/starmart/{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def _requests(spark: SparkSession, source_dir: str, action: str | None = None) -> DataFrame:
+    requests = read_input(spark, source_dir, "product_requests")
+    return requests if action is None else requests.where(F.col("action") == action)
+
+
+def _change_job(name: str, fn, action: str | None, **params):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        wh = _branch(spark, source_dir, name)
+        result = fn(wh.star(), _requests(spark, source_dir, action), **params)
+        _changes.publish_changes(wh, result)
+        return result.outcome
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+register_sales = _change_job("register_sales", _changes.register_sales, None)
+delete_products_audited = _change_job("delete_products_audited", _changes.delete_products_audited, "DELETE")
+delete_products_guarded = _change_job("delete_products_guarded", _changes.delete_products_guarded, "DELETE")
+retire_products = _change_job("retire_products", _changes.retire_products, "RETIRE")
+process_product_requests = _change_job("process_product_requests", _changes.process_product_requests, None)
+
+
+def adjust_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subtract all positive SELL quantities from the products' stock and publish the products."""
+    wh = _branch(spark, source_dir, "adjust-stock")
+    products = _changes.adjust_stock(wh.table("products"), _requests(spark, source_dir, "SELL"))
+    tx = wh.begin()
+    tx.replace("products", products)
+    tx.commit()
+    return wh.table("products").select("product_id", "stock")
+
+
+def reprice_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raise the prices of the 'Vela' brand's sale lines by 10% and publish the lines."""
+    wh = _branch(spark, source_dir, "reprice-brand")
+    result = _changes.reprice_brand(wh.star())
+    _changes.publish_changes(wh, result)
+    return wh.table("lines").select("line_id", "product_id", "unit_price")
+
+
+def apply_key_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete customers without invoices and move every brand to a new key, cascading to children.
+
+    Returns, per parent table and child foreign key, the rule applied and the
+    number of child rows it affected.
+    """
+    wh = _branch(spark, source_dir, "key-changes")
+    star = wh.star()
+    idle = star.customers.join(star.invoices, "customer_id", "left_anti").select(
+        F.col("customer_id").alias("old_key"), F.lit(None).cast("bigint").alias("new_key")
+    )
+    first = _changes.apply_key_changes(star, "customers", idle, "customer_id")
+    shift = star.brands.select(
+        F.col("brand_id").alias("old_key"), (F.col("brand_id") + F.lit(1000)).alias("new_key")
+    )
+    second = _changes.apply_key_changes(first.star, "brands", shift, "brand_id")
+    changed = tuple(dict.fromkeys(first.changed + second.changed))
+    _changes.publish_changes(wh, _changes.ChangeResult(second.star, second.outcome, changed))
+    return first.outcome.withColumn("parent_table", F.lit("customers")).unionByName(
+        second.outcome.withColumn("parent_table", F.lit("brands"))
+    ).select("parent_table", "child_table", "child_column", "rule", "rows")

@@ -161,6 +161,19 @@ class Warehouse:
         snap = snapshot if snapshot is not None else self.current()
         return Star(**{name: self.table(name, snap) if snap else empty_table(self.spark, name) for name in ALL_TABLES})
 
+    def branch(self, root: str) -> "Warehouse":
+        """A new warehouse at ``root`` whose first version shares this one's newest tables.
+
+        Only the manifest is written; the data folders are referenced, not copied,
+        so changes can be tried out without touching this warehouse.
+        """
+        other = Warehouse(self.spark, root)
+        snap = self.current()
+        tx = other.begin()
+        tx.tables = dict(snap.tables) if snap else {}
+        tx.commit()
+        return other
+
     def begin(self) -> Transaction:
         """Start a change on top of the newest version, in a fresh staging folder."""
         base = self.current()
