@@ -78,6 +78,15 @@ CALENDAR = _struct(
     ("year", T.IntegerType(), True),
 )
 
+DAILY_PROFIT = _struct(
+    ("sale_date", T.DateType(), False),
+    ("revenue", SUM_MONEY, True),
+    ("cost", SUM_MONEY, True),
+    ("profit", SUM_MONEY, True),
+)
+# Invoice dates known to the streaming daily profit.
+INVOICE_DATES = _struct(("invoice_id", T.LongType(), False), ("sale_date", T.DateType(), False))
+
 # The seven tables a load builds, in load order, with their primary keys.
 STAR_TABLES: dict[str, tuple[T.StructType, str]] = {
     "markets": (MARKETS, "market_id"),
@@ -89,6 +98,12 @@ STAR_TABLES: dict[str, tuple[T.StructType, str]] = {
     "lines": (LINES, "line_id"),
 }
 ALL_TABLES: dict[str, tuple[T.StructType, str]] = {**STAR_TABLES, "audit": (AUDIT, "audit_id")}
+# Every table a warehouse can hold: the star, the audit log and streaming state.
+WAREHOUSE_TABLES: dict[str, tuple[T.StructType, str]] = {
+    **ALL_TABLES,
+    "daily_profit": (DAILY_PROFIT, "sale_date"),
+    "invoice_dates": (INVOICE_DATES, "invoice_id"),
+}
 
 # Declared text lengths, checked by the column-violation report.
 TEXT_LIMITS: dict[str, dict[str, int]] = {

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from starmart.schema import ALL_TABLES, Star, conform, empty_table
+from starmart.schema import ALL_TABLES, WAREHOUSE_TABLES, Star, conform
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
@@ -79,7 +79,7 @@ class Transaction:
     def _write(
         self, name: str, df: DataFrame, sort_by: tuple[str, ...] | None, keep: tuple[str, ...] = ()
     ) -> str:
-        schema = ALL_TABLES[name][0]
+        schema = WAREHOUSE_TABLES[name][0]
         out = conform(df, schema)
         if keep:
             # Extra columns (such as load bookkeeping) ride along; readers select
@@ -147,9 +147,9 @@ class Warehouse:
         return Snapshot(int(latest), {r["table_name"]: list(r["paths"]) for r in rows})
 
     def _read(self, name: str, paths: list[str]) -> DataFrame:
-        schema = ALL_TABLES[name][0]
+        schema = WAREHOUSE_TABLES[name][0]
         if not paths:
-            return empty_table(self.spark, name)
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def table(self, name: str, snapshot: Snapshot | None = None) -> DataFrame:
@@ -159,7 +159,7 @@ class Warehouse:
     def star(self, snapshot: Snapshot | None = None) -> Star:
         """All tables of the newest (or the given) version."""
         snap = snapshot if snapshot is not None else self.current()
-        return Star(**{name: self.table(name, snap) if snap else empty_table(self.spark, name) for name in ALL_TABLES})
+        return Star(**{name: self.table(name, snap) for name in ALL_TABLES})
 
     def branch(self, root: str) -> "Warehouse":
         """A new warehouse at ``root`` whose first version shares this one's newest tables.
