@@ -34,7 +34,8 @@ def clean_integer(c: Column | str, data_type: str = "bigint") -> Column:
 def clean_date(c: Column | str) -> Column:
     """A valid calendar date written ``yyyy-MM-dd``, else NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
+    # After the gate, a cast parses exactly yyyy-MM-dd and rejects impossible days.
+    return F.when(t.rlike(DATE_TEXT), t.try_cast("date"))
 
 
 def clean_decimal(c: Column | str, precision: int, scale: int) -> Column:

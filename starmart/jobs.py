@@ -25,10 +25,10 @@ from starmart.plans import reports as _r
 from starmart.plans import staff as _s
 from starmart.schema import Star
 from starmart.sources.layout import write_clustered
-from starmart.sources.warehouse import Warehouse, workspace
+from starmart.sources.warehouse import Snapshot, Warehouse, workspace
 
 _lock = threading.Lock()
-_published: dict[str, str] = {}
+_published: dict[str, tuple[str, Snapshot]] = {}
 
 
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -47,24 +47,26 @@ def load_into(spark: SparkSession, source_dir: str, warehouse: Warehouse):
     return load_star(warehouse, read_input(spark, source_dir, "raw_sales"), read_input(spark, source_dir, "raw_products"))
 
 
-def published_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse holding the star loaded from ``source_dir``, loading it on first use."""
+def _published_load(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Snapshot]:
     key = source_dir.rstrip("/")
     with _lock:
-        root = _published.get(key)
-        if root is not None:
-            wh = Warehouse(spark, root)
-            if wh.current() is not None:
-                return wh
-        wh = new_warehouse(spark, "star")
-        load_into(spark, source_dir, wh)
-        _published[key] = wh.root
-        return wh
+        known = _published.get(key)
+        if known is None:
+            wh = new_warehouse(spark, "star")
+            snapshot = load_into(spark, source_dir, wh)
+            known = _published[key] = (wh.root, snapshot)
+        return Warehouse(spark, known[0]), known[1]
+
+
+def published_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse holding the star loaded from ``source_dir``, loading it on first use."""
+    return _published_load(spark, source_dir)[0]
 
 
 def published_star(spark: SparkSession, source_dir: str) -> Star:
-    """The published star loaded from ``source_dir``."""
-    return published_warehouse(spark, source_dir).star()
+    """The published star loaded from ``source_dir``; later jobs of the process reuse it."""
+    warehouse, snapshot = _published_load(spark, source_dir)
+    return warehouse.star(snapshot)
 
 
 # --- Reports and views over the published star -------------------------------

@@ -19,13 +19,14 @@ _POSITION_BITS = 33  # monotonically_increasing_id: partition id above bit 33, r
 def number_rows(df: DataFrame, order_by: list[Column | str], name: str, start: Column | int = 0) -> DataFrame:
     """Add ``name`` = start + 1, start + 2, ... in ``order_by`` order.
 
-    ``order_by`` must be a total order over the rows.  The numbered rows are
-    checkpointed to the shared checkpoint folder so that recomputation after a
-    lost executor cannot renumber them.
+    ``order_by`` must be a total order over the rows, so a row's number is its
+    rank whatever the partition boundaries are.  The per-partition counts and
+    the numbered rows read the same range-partitioned shuffle (Spark reuses
+    the identical exchange), so offsets and positions always agree.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: bounded by the partition count, safe to broadcast.

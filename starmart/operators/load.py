@@ -79,29 +79,33 @@ def product_candidates(raw_products: DataFrame) -> DataFrame:
     return typed.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("product_id")))
 
 
-def _with_market_key(clean: DataFrame, markets: DataFrame) -> DataFrame:
-    names = broadcast_if_small(markets.select("market_id", "market"))
+def _with_market_key(clean: DataFrame, markets: DataFrame, market_rows: int | None = None) -> DataFrame:
+    names = markets.select("market_id", "market")
+    if market_rows is None:
+        names = broadcast_if_small(names)
+    elif market_rows <= BROADCAST_ROWS:
+        names = F.broadcast(names)
     return clean.join(names, "market")
 
 
-def seller_candidates(clean: DataFrame, markets: DataFrame) -> DataFrame:
+def seller_candidates(clean: DataFrame, markets: DataFrame, market_rows: int | None = None) -> DataFrame:
     rows = clean.where(
         F.col("seller_id").isNotNull() & F.col("seller").isNotNull() & F.col("birth_date").isNotNull()
     )
-    tuples = _with_market_key(rows, markets).select(
+    tuples = _with_market_key(rows, markets, market_rows).select(
         "seller_id", "seller", "birth_date", F.col("market_id").alias("home_market_id")
     )
     return _copies(tuples, ["seller_id"], "many")
 
 
-def invoice_candidates(clean: DataFrame, markets: DataFrame) -> DataFrame:
+def invoice_candidates(clean: DataFrame, markets: DataFrame, market_rows: int | None = None) -> DataFrame:
     rows = clean.where(
         F.col("invoice_id").isNotNull()
         & F.col("sale_date").isNotNull()
         & F.col("seller_id").isNotNull()
         & F.col("customer_id").isNotNull()
     )
-    tuples = _with_market_key(rows, markets).select(
+    tuples = _with_market_key(rows, markets, market_rows).select(
         "invoice_id", "sale_date", "seller_id", "customer_id", "market_id"
     )
     return _copies(tuples, ["invoice_id"], "many")
@@ -128,14 +132,17 @@ class StarBuilder:
         self.raw_products = raw_products
         self.on_progress = on_progress
         self.base = tx.star()
+        self.rows: dict[str, int] = {}
 
     def _stage(self, name: str, rows: DataFrame) -> None:
         key = STAR_TABLES[name][1]
         path = self.tx._write(name, rows, None, keep=("_copies",))
-        clashes = (
-            self.tx.warehouse.spark.read.parquet(path).where(F.col("_copies") > 1).select(key).limit(5).collect()
-        )
-        if clashes:
+        written = self.tx.warehouse.spark.read.parquet(path)
+        # One small job: row count and the largest number of rows sharing a key.
+        stats = written.agg(F.count(F.lit(1)).alias("n"), F.max("_copies").alias("most")).collect()[0]
+        self.rows[name] = self.rows.get(name, 0) + stats["n"]
+        if (stats["most"] or 0) > 1:
+            clashes = written.where(F.col("_copies") > 1).select(key).limit(5).collect()
             keys = ", ".join(str(r[0]) for r in clashes)
             raise LoadError(f"{name}: key with two different rows ({keys})")
         self.tx.tables[name] = [*self.tx.tables.get(name, []), path]
@@ -161,12 +168,18 @@ class StarBuilder:
         existing = self.base.products
         self._stage("products", _new_or_conflicting(product_candidates(self.raw_products), existing, ["product_id"]))
 
+    def _market_rows(self) -> int | None:
+        # Known exactly when this load wrote the only markets segment; else counted.
+        if len(self.tx.tables.get("markets", [])) == 1 and "markets" in self.rows:
+            return self.rows["markets"]
+        return None
+
     def sellers(self) -> None:
-        cands = seller_candidates(self.clean, self.tx.table("markets"))
+        cands = seller_candidates(self.clean, self.tx.table("markets"), self._market_rows())
         self._stage("sellers", _new_or_conflicting(cands, self.base.sellers, ["seller_id"]))
 
     def invoices(self) -> None:
-        cands = invoice_candidates(self.clean, self.tx.table("markets"))
+        cands = invoice_candidates(self.clean, self.tx.table("markets"), self._market_rows())
         self._stage("invoices", _new_or_conflicting(cands, self.base.invoices, ["invoice_id"]))
 
     def lines(self) -> None:
@@ -178,6 +191,24 @@ LOAD_ORDER = ("markets", "customers", "brands", "products", "sellers", "invoices
 _NEEDS = {"sellers": ("markets",), "invoices": ("markets",)}
 
 
+def stage_clean_sales(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
+    """Clean the sales rows once into the staging folder; every table of the load reads that copy.
+
+    The staged copy is typed Parquet, so each table's step reads only its own
+    columns instead of re-parsing and re-cleaning all raw fields.  When the
+    input has fewer partitions than the cluster has task slots (a single large
+    file), the raw rows are spread round-robin first so cleaning runs in parallel.
+    """
+    spark = tx.warehouse.spark
+    slots = spark.sparkContext.defaultParallelism
+    source = raw_sales
+    if source.rdd.getNumPartitions() < slots:
+        source = source.repartition(slots)
+    path = f"{tx.folder}/_clean"
+    clean_sales(source).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _build(
     warehouse: Warehouse,
     raw_sales: DataFrame,
@@ -187,7 +218,7 @@ def _build(
     on_progress: Progress | None,
 ) -> Snapshot:
     tx = warehouse.begin()
-    builder = StarBuilder(tx, clean_sales(raw_sales), raw_products, on_progress)
+    builder = StarBuilder(tx, stage_clean_sales(tx, raw_sales), raw_products, on_progress)
     wanted = set(tables)
     for name in tables:
         wanted.update(_NEEDS.get(name, ()))
@@ -243,7 +274,7 @@ def load_summary(star: Star) -> DataFrame:
 def build_unpublished(spark: SparkSession, warehouse: Warehouse, raw_sales: DataFrame, raw_products: DataFrame) -> Star:
     """Stage the seven tables without validating or publishing them (for the load gate report)."""
     tx = warehouse.begin()
-    builder = StarBuilder(tx, clean_sales(raw_sales), raw_products, None)
+    builder = StarBuilder(tx, stage_clean_sales(tx, raw_sales), raw_products, None)
     for name in LOAD_ORDER:
         getattr(builder, name)()
     return tx.star()

@@ -140,11 +140,10 @@ class Warehouse:
         log = self._log()
         if log is None:
             return None
-        latest = log.agg(F.max("version").alias("v")).collect()[0]["v"]
-        if latest is None:
+        rows = log.where(F.col("version") == log.agg(F.max("version")).scalar()).collect()
+        if not rows:
             return None
-        rows = log.where(F.col("version") == latest).collect()
-        return Snapshot(int(latest), {r["table_name"]: list(r["paths"]) for r in rows})
+        return Snapshot(int(rows[0]["version"]), {r["table_name"]: list(r["paths"]) for r in rows})
 
     def _read(self, name: str, paths: list[str]) -> DataFrame:
         schema = WAREHOUSE_TABLES[name][0]
