@@ -5,11 +5,10 @@ Each change takes the current :class:`~starmart.schema.Star` and a DataFrame
 of requests, and returns the changed tables together with an outcome
 DataFrame; :func:`publish_changes` stores them as one new warehouse version.
 
-Requests for different products never interact, so the ordered application
-of requests is a grouped map per product (``applyInPandas``): Spark shuffles
-the requests by product and each product's requests are replayed in time
-order inside one task.  Everything else (new keys, stock updates, nulling
-line products, audit rows) is plain DataFrame work.
+Requests of one product apply in time order; :mod:`starmart.operators.replay`
+computes their outcomes with range-partitioned prefix sums, so even a product
+holding most of the requests is spread over many tasks.  Everything else (new
+keys, stock updates, nulling line products, audit rows) is plain DataFrame work.
 """
 
 from __future__ import annotations
@@ -18,12 +17,12 @@ import datetime as _dt
 from decimal import Decimal
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.keys import max_key, number_rows
+from starmart.operators.replay import replay_requests
 from starmart.schema import AUDIT, SUM_MONEY, Star, conform
 from starmart.sources.warehouse import Snapshot, Warehouse
 
@@ -187,81 +186,6 @@ def reprice_brand(star: Star, brand: str = "Vela", rate: Decimal | str = Decimal
 
 # --- ordered request replay ---------------------------------------------------------
 
-_REPLAY_OUT = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("product_id", T.LongType()),
-    T.StructField("action", T.StringType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("stock_before", T.IntegerType()),
-    T.StructField("stock_after", T.IntegerType()),
-])
-
-
-def _replay_function():
-    """The per-product replay, built in a closure so it travels to Python workers by value."""
-    columns = [f.name for f in _REPLAY_OUT.fields]
-
-    def replay_product(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Apply one product's requests in order; the state is (exists, stock, has sales)."""
-        pdf = pdf.sort_values(["requested_at", "request_id"], kind="stable")
-        exists = bool(pdf["_known"].iloc[0])
-        stock = pdf["_stock"].iloc[0]
-        stock = None if pd.isna(stock) else int(stock)
-        sold = bool(pdf["_sold"].iloc[0])
-        out = []
-        for row in pdf.itertuples(index=False):
-            before = stock if exists else None
-            action = row.action
-            if not exists:
-                outcome = "refused" if action == "SELL" else "unknown"
-            elif action == "SELL":
-                qty = None if pd.isna(row.quantity) else int(row.quantity)
-                if qty is None or qty <= 0 or (stock is not None and stock < qty):
-                    outcome = "refused"
-                else:
-                    outcome = "accepted"
-                    sold = True
-                    if stock is not None:
-                        stock -= qty
-            elif action == "RETIRE" and sold:
-                outcome = "has_sales"
-            elif action in ("DELETE", "RETIRE"):
-                if stock is not None and stock > 0:
-                    outcome = "blocked"
-                else:
-                    outcome = "deleted"
-                    exists = False
-            else:
-                outcome = "ignored"
-            after = stock if (exists or outcome == "deleted") else None
-            out.append((row.request_id, row.product_id, action, outcome, before, after))
-        return pd.DataFrame(out, columns=columns)
-
-    return replay_product
-
-
-def replay_requests(star: Star, requests: DataFrame) -> DataFrame:
-    """Outcome of every request, applied per product in (requested_at, request_id) order.
-
-    Outcomes: SELL ``accepted``/``refused``; DELETE ``deleted``/``blocked``/``unknown``;
-    RETIRE additionally ``has_sales``.  ``stock_after`` is the stock after the request.
-    """
-    known = star.products.select("product_id", F.lit(True).alias("_known"), F.col("stock").alias("_stock"))
-    sold = star.lines.where(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn("_sold", F.lit(True))
-    rows = (
-        requests.where(F.col("product_id").isNotNull())
-        .select("request_id", "requested_at", "action", "product_id", "quantity")
-        .join(known, "product_id", "left")
-        .join(sold, "product_id", "left")
-        .select(
-            "request_id", "requested_at", "action", "product_id", "quantity",
-            F.coalesce("_known", F.lit(False)).alias("_known"), "_stock",
-            F.coalesce("_sold", F.lit(False)).alias("_sold"),
-        )
-    )
-    return rows.groupBy("product_id").applyInPandas(_replay_function(), _REPLAY_OUT)
-
-
 def _sales_from(accepted: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
     """One new invoice and one new line per accepted sale, keyed after the current maxima.
 

@@ -49,3 +49,25 @@ def insert_missing(existing: DataFrame, rows: DataFrame, key: str | list[str]) -
 def max_key(df: DataFrame, key: str) -> Column:
     """The largest key as a one-row scalar subquery (0 for an empty table)."""
     return F.coalesce(df.agg(F.max(key)).scalar(), F.lit(0))
+
+
+def running_sum(df: DataFrame, order_by: list[Column | str], value: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over this row and every row before it in ``order_by`` order.
+
+    Like :func:`number_rows`, the rows are range-partitioned; each partition's
+    running sum is computed inside it and offset by the totals of the
+    partitions before it, so no single task sees all rows.
+    """
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_mid"), _POSITION_BITS)
+    sums = tagged.groupBy(part.alias("_part")).agg(F.sum(value).alias("_s"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"))
+    local = F.sum(value).over(
+        Window.partitionBy(part).orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    with_local = tagged.withColumn("_local", local)
+    joined = with_local.join(F.broadcast(offsets), part == F.col("_part"))
+    return joined.withColumn(name, F.col("_offset") + F.col("_local")).drop("_mid", "_part", "_offset", "_local")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import currency_text, pct, round_div
@@ -163,7 +163,7 @@ def segment_revenue(order_headers: DataFrame, tiers=ORDER_SEGMENTS) -> DataFrame
 def territory_revenue_share(order_headers: DataFrame) -> DataFrame:
     """Each territory's share of all total due, aggregated before the (one-row-per-territory) window."""
     per = order_headers.groupBy("territory_id").agg(F.sum("total_due").alias("due"))
-    total = F.sum("due").over(Window.partitionBy())
+    total = per.agg(F.sum("due")).scalar()
     return per.select("territory_id", pct("due", total).alias("share_pct"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import currency_text, pct, round_div
 from starmart.functions.tiers import INVOICE_SEGMENTS, NAME_SEGMENTS, tier
+from starmart.operators.keys import number_rows, running_sum
 from starmart.plans.measures import invoice_totals, invoices_with_totals, money_sum, product_line_sums
 from starmart.schema import SUM_MONEY, Star
 
@@ -137,7 +138,7 @@ def market_sales(star: Star) -> DataFrame:
 def market_comparison(star: Star) -> DataFrame:
     """Per invoice market: invoices, customers, profit and share of total profit."""
     view = market_sales(star)
-    total = F.sum("profit").over(Window.partitionBy())
+    total = view.agg(F.sum("profit")).scalar()
     return view.select(
         "market_id", "market", "invoices", "customers", "profit", pct("profit", total).alias("profit_share_pct")
     ).orderBy(F.desc("profit"), "market_id")
@@ -235,23 +236,25 @@ def _seller_profit(star: Star) -> DataFrame:
 def seller_pareto(star: Star) -> DataFrame:
     """Sellers ranked by profit with share and cumulative share of the total.
 
-    The rank breaks ties by seller id; the cumulative share uses a RANGE
-    frame, so tied sellers share one cumulative value.  The windows run over
-    one row per seller.
+    The rank breaks ties by seller id.  The cumulative share sums the profit
+    of every seller at or above this one, so tied sellers share one value: it
+    is a running sum over the distinct profit values, joined back by value.
+    Ranks and running sums use range-partitioned numbering, never a window
+    over all sellers in one task.
     """
     per_seller = _seller_profit(star)
-    total = F.sum("profit").over(Window.partitionBy())
-    running = F.sum("profit").over(
-        Window.orderBy(F.desc("profit")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    rank = F.row_number().over(Window.orderBy(F.desc("profit"), "seller_id"))
-    return per_seller.select(
-        rank.cast("int").alias("rank"),
+    total = per_seller.agg(F.sum("profit")).scalar()
+    ranked = number_rows(per_seller, [F.desc("profit"), F.asc("seller_id")], "rank")
+    levels = per_seller.groupBy("profit").agg(F.sum("profit").alias("level_profit"))
+    running = running_sum(levels, [F.desc("profit")], "level_profit", "cumulative")
+    joined = ranked.join(running.select("profit", "cumulative"), "profit")
+    return joined.select(
+        F.col("rank").cast("int").alias("rank"),
         "seller_id",
         "seller",
         "profit",
         pct("profit", total).alias("share_pct"),
-        pct(running, total).alias("cumulative_pct"),
+        pct("cumulative", total).alias("cumulative_pct"),
     ).orderBy("rank")
 
 

@@ -151,3 +151,34 @@ def test_replay_matches_plain_python_on_request_table(spark, data_root, scale):
     plain = _python_replay(products, set(), [(r.request_id, r.requested_at, r.action, r.product_id, r.quantity)
                                              for r in reqs.collect()])
     assert got == plain
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_replay_matches_plain_python_with_a_hot_product(spark, seed):
+    """Made-up requests: one product holds most of them and spans several range partitions."""
+    import random
+
+    from starmart.schema import ALL_TABLES, Star
+
+    rnd = random.Random(seed)
+    products = {1: 40, 2: None, 3: 0, 4: -5, 5: 300, 6: 7}
+    sold = {5} if seed % 2 else {6}
+    actions = ["SELL"] * 12 + ["DELETE", "RETIRE"]
+    reqs = []
+    t0 = dt.datetime(2017, 11, 1)
+    for rid in range(1, 1501):
+        pid = 5 if rnd.random() < 0.6 else rnd.choice([1, 2, 3, 4, 6, 99])
+        action = rnd.choice(actions) if rnd.random() < 0.995 else "DELETE"
+        qty = rnd.choice([None, 0, -1] + list(range(1, 12)) + [50, 500]) if action == "SELL" else None
+        at = t0 + dt.timedelta(seconds=rnd.randrange(0, 5000))
+        reqs.append((rid, at, action, pid, qty))
+    empty = {n: spark.createDataFrame([], ALL_TABLES[n][0]) for n in ALL_TABLES}
+    prod_df = spark.createDataFrame([(p, f"p{p}", None, s) for p, s in products.items()], ALL_TABLES["products"][0])
+    line_rows = [(100 + p, dt.date(2016, 1, 1), 1, p, 1, D("1.00"), D("1.00")) for p in sold]
+    star = Star(**{**empty, "products": prod_df, "lines": spark.createDataFrame(line_rows, ALL_TABLES["lines"][0])})
+    req_df = spark.createDataFrame(
+        [(r, a, act, p, q) for r, a, act, p, q in reqs],
+        "request_id bigint, requested_at timestamp_ntz, action string, product_id bigint, quantity int",
+    )
+    got = {r.request_id: (r.outcome, r.stock_after) for r in changes.replay_requests(star, req_df).collect()}
+    assert got == _python_replay(products, sold, reqs)
