@@ -322,3 +322,17 @@ def apply_key_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return first.outcome.withColumn("parent_table", F.lit("customers")).unionByName(
         second.outcome.withColumn("parent_table", F.lit("brands"))
     ).select("parent_table", "child_table", "child_column", "rule", "rows")
+
+
+# --- Further reports ---------------------------------------------------------------
+
+def document_product_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and documents per product from the distinct invoice documents."""
+    from starmart.plans.documents import document_product_demand as demand
+
+    products = _clean.type_products(read_input(spark, source_dir, "raw_products"))
+    return demand(read_input(spark, source_dir, "invoice_docs"), products)
+
+
+region_group_revenue = _on_tables(_o.region_group_revenue, "order_headers", "territories")
+shipping_delays = _report(_r.shipping_delays)

@@ -196,3 +196,30 @@ def seller_roster(
 def add_two_integers(inventory: DataFrame) -> DataFrame:
     """Per inventory row: bin + quantity as an integer, NULL when either is NULL."""
     return inventory.select("product_id", "location_id", (F.col("bin") + F.col("quantity")).cast("int").alias("total"))
+
+
+# Accented letters folded to plain ones when comparing spellings of a region group.
+ACCENTED = "áéíóúüñÁÉÍÓÚÜÑ"
+PLAIN = "aeiouunAEIOUUN"
+
+
+def region_group_revenue(order_headers: DataFrame, territories: DataFrame) -> DataFrame:
+    """Per territory region group: territories, orders and total due.
+
+    Spellings of a group that differ only in accents or letter case
+    ('Sur América', 'Sur America') are one group; its name is the accented
+    spelling, the largest by code points.  Orders are summed per territory
+    first, so the busiest territory never reaches one task as raw rows.
+    """
+    key = F.lower(F.translate(F.trim("region_group"), ACCENTED, PLAIN))
+    groups = territories.select("territory_id", "region_group", key.alias("_group"))
+    per_territory = order_headers.groupBy("territory_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_due").alias("due")
+    )
+    joined = broadcast_if_small(groups).join(per_territory, "territory_id", "left")
+    return joined.groupBy("_group").agg(
+        F.max("region_group").alias("region_group"),
+        F.count(F.lit(1)).cast("bigint").alias("territories"),
+        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum("due"), F.lit(0)).cast(SUM_MONEY).alias("total_due"),
+    ).drop("_group")

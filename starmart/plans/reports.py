@@ -418,3 +418,34 @@ def products_above_mean_stock(products: DataFrame) -> DataFrame:
     """Products whose stock is at or above the integer mean stock."""
     mean = mean_stock(products).scalar()
     return products.where(F.col("stock") >= mean).select("product_id", "product", "stock")
+
+
+# Shipping delay buckets: label and the inclusive range of days after the sale.
+DELAY_BUCKETS = (("before_sale", None, -1), ("within_week", 0, 7), ("within_month", 8, 30), ("later", 31, None))
+
+
+def shipping_delays(star: Star, buckets=DELAY_BUCKETS) -> DataFrame:
+    """Per invoice market: sale lines by days between sale and shipment, and the mean delay.
+
+    A data-quality view of the fulfilment side: lines shipped before their
+    sale, within a week, within a month and later.  Lines are joined to the
+    narrow (invoice, date, market) projection of invoices and aggregated per
+    market with partial aggregation.
+    """
+    invoices = star.invoices.select("invoice_id", "sale_date", "market_id")
+    days = F.datediff("ship_date", "sale_date")
+    joined = star.lines.select("invoice_id", "ship_date").join(invoices, "invoice_id").withColumn("_days", days)
+    counts = []
+    for label, lo, hi in buckets:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("_days") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("_days") <= hi)
+        counts.append(F.count_if(cond).cast("bigint").alias(label))
+    agg = joined.groupBy("market_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        *counts,
+        round_div(F.sum("_days"), F.count(F.lit(1))).alias("mean_days"),
+    )
+    return agg.join(star.markets, "market_id").select("market_id", "market", "lines", *[b[0] for b in buckets], "mean_days")
