@@ -113,22 +113,17 @@ def delete_products_guarded(
 ) -> ChangeResult:
     """Delete the products only if none has stock; otherwise delete nothing and log the stocked ones.
 
-    The decision is a one-row aggregate used as a scalar subquery, so the
-    whole statement stays one lazy plan.
+    The whole request is one statement: a one-row aggregate decides whether
+    any target has stock.  A blocked delete changes only the audit log, so
+    products and lines are not rewritten.
     """
     targets = star.products.join(product_ids.select("product_id").distinct(), "product_id", "left_semi")
-    blocked = targets.agg(F.coalesce(F.bool_or(F.col("stock") > 0), F.lit(False))).scalar()
-    stocked = targets.where(F.col("stock") > 0).where(blocked)
-    blocked_log = audit_rows(
-        stocked, star.audit, BLOCKED_OPERATION, BLOCKED_STATUS, actor, at, note=blocked_note(F.col("stock"))
-    )
-    removed = targets.where(~blocked)
-    deleted_log = audit_rows(removed, star.audit, DELETE_OPERATION, DELETED_STATUS, actor, at)
-    log = blocked_log.unionByName(deleted_log)
-    products = star.products.join(removed.select("product_id"), "product_id", "left_anti")
-    lines = _null_line_products(star.lines, removed)
-    new_star = star.replace(products=products, lines=lines, audit=star.audit.unionByName(log))
-    return ChangeResult(new_star, log, ("products", "lines", "audit"))
+    blocked = targets.agg(F.coalesce(F.bool_or(F.col("stock") > 0), F.lit(False)).alias("b")).collect()[0]["b"]
+    if not blocked:
+        return delete_products_audited(star, targets.select("product_id"), actor, at)
+    stocked = targets.where(F.col("stock") > 0)
+    log = audit_rows(stocked, star.audit, BLOCKED_OPERATION, BLOCKED_STATUS, actor, at, note=blocked_note(F.col("stock")))
+    return ChangeResult(star.replace(audit=star.audit.unionByName(log)), log, ("audit",))
 
 
 def retire_products(
@@ -141,15 +136,12 @@ def retire_products(
     tagged = requested.join(known, "product_id", "left").join(sold, "product_id", "left")
     candidates = tagged.where(F.col("_known").isNotNull() & F.col("_sold").isNull()).select("product_id")
     guarded = delete_products_guarded(star, candidates, actor, at)
-    blocked = star.products.join(candidates, "product_id", "left_semi").agg(
-        F.coalesce(F.bool_or(F.col("stock") > 0), F.lit(False))
-    ).scalar()
+    blocked = "products" not in guarded.changed
     outcome = tagged.select(
         "product_id",
         F.when(F.col("_known").isNull(), F.lit("unknown"))
         .when(F.col("_sold").isNotNull(), F.lit("has_sales"))
-        .when(blocked, F.lit("blocked"))
-        .otherwise(F.lit("deleted"))
+        .otherwise(F.lit("blocked" if blocked else "deleted"))
         .alias("outcome"),
     )
     return ChangeResult(guarded.star, outcome, guarded.changed)

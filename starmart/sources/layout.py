@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_clustered(df: DataFrame, path: str, keys: list[str], columns: list[str] | None = None) -> DataFrame:
+def write_clustered(
+    df: DataFrame, path: str, keys: list[str], columns: list[str] | None = None, partitions: int | None = None
+) -> DataFrame:
     """Store ``columns`` of ``df`` range-partitioned and sorted by ``keys``; returns the stored copy.
 
     Each file then covers a narrow key range and Parquet row-group statistics
     let a range filter on the keys skip the rest, which is what a covering
-    index gives a single database.
+    index gives a single database.  ``partitions`` fixes the number of files;
+    by default adaptive execution sizes them.
     """
     cols = columns or df.columns
-    out = df.select(*cols).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    selected = df.select(*cols)
+    ranged = selected.repartitionByRange(partitions, *keys) if partitions else selected.repartitionByRange(*keys)
+    out = ranged.sortWithinPartitions(*keys)
     out.write.mode("errorifexists").parquet(path)
     spark: SparkSession = df.sparkSession
     return spark.read.schema(df.select(*cols).schema).parquet(path)

@@ -46,3 +46,31 @@ def test_timestamp_default_is_local_time(spark):
     from starmart.operators.rows import current_time_default
     value = spark.range(1).select(current_time_default().alias("t")).collect()[0].t
     assert isinstance(value, dt.datetime)
+
+
+def test_clustered_copy_has_disjoint_date_ranges(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from starmart.sources.layout import write_clustered
+
+    # Made-up invoices spread over a year, written in random order.
+    import random
+    rnd = random.Random(7)
+    rows = [(i, dt.date(2016, 1, 1) + dt.timedelta(days=rnd.randrange(366)), 1, 1, 1) for i in range(5000)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "invoice_id bigint, sale_date date, seller_id bigint, customer_id bigint, market_id bigint")
+    stored = write_clustered(df.repartition(8), os.path.join(scratch, "by_date"), ["sale_date", "invoice_id"], partitions=6)
+    assert sorted(stored.collect()) == sorted(df.collect())
+    ranges = []
+    for f in glob.glob(os.path.join(scratch, "by_date", "*.parquet")):
+        meta = pq.ParquetFile(f).metadata
+        col = [meta.row_group(0).column(j).path_in_schema for j in range(meta.num_columns)].index("sale_date")
+        st = [meta.row_group(g).column(col).statistics for g in range(meta.num_row_groups)]
+        ranges.append((min(s.min for s in st), max(s.max for s in st)))
+    ranges.sort()
+    assert len(ranges) > 1
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    march = stored.where((F.col("sale_date") >= dt.date(2016, 3, 1)) & (F.col("sale_date") < dt.date(2016, 4, 1)))
+    assert "PushedFilters: [IsNotNull(sale_date), GreaterThanOrEqual(sale_date,2016-03-01)" in march._jdf.queryExecution().executedPlan().toString()
