@@ -53,8 +53,12 @@ def _copies(tuples: DataFrame, key: list[str], rows_per_key: str) -> DataFrame:
 
 
 def _new_or_conflicting(candidates: DataFrame, existing: DataFrame, match: list[str]) -> DataFrame:
-    """Candidates whose match columns are absent from ``existing``, plus every conflicting one."""
-    known = existing.select(*match).distinct().withColumn("_known", F.lit(True))
+    """Candidates whose match columns are absent from ``existing``, plus every conflicting one.
+
+    Stored tables hold each key (or market and brand name) once, so the stored
+    keys join without deduplication.
+    """
+    known = existing.select(*match).withColumn("_known", F.lit(True))
     joined = candidates.join(known, match, "left")
     return joined.where(F.col("_known").isNull() | (F.col("_copies") > 1)).drop("_known")
 
