@@ -35,7 +35,8 @@ def test_job_matches_reference_sql(spark, data_root, name):
 
 @pytest.mark.parametrize("name", ["order_baskets", "price_point_sales", "customer_order_counts", "staff_full_join",
                                   "seller_roster", "distinct_colors", "territory_revenue",
-                                  "region_group_revenue", "document_product_demand"])
+                                  "region_group_revenue", "document_product_demand", "clean_sales",
+                                  "duplicate_product_ids", "orphan_requests", "mean_stock", "products_above_mean_stock"])
 def test_exercise_jobs_on_odd_rows(spark, data_root, name):
     src = os.path.join(data_root, "odd")
     assert_same(getattr(jobs, name)(spark, src), src, PAIRS[name])

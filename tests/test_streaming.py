@@ -56,3 +56,25 @@ def test_header_arriving_after_its_lines(spark, scratch):
 
 def test_load_error_type_is_public():
     assert issubclass(LoadError, RuntimeError)
+
+
+def test_crash_before_publishing_a_batch_is_exactly_once(spark, scratch, monkeypatch):
+    from starmart.sources import warehouse as wmod
+
+    landing, wh = f"{scratch}/landing", Warehouse(spark, f"{scratch}/wh")
+    land(spark, landing, "a", {}, {"line_id": "2"})
+    real_commit = wmod.Transaction.commit
+    calls = {"n": 0}
+
+    def failing_commit(self):
+        calls["n"] += 1
+        raise RuntimeError("process lost before publishing")
+
+    monkeypatch.setattr(wmod.Transaction, "commit", failing_commit)
+    with pytest.raises(Exception):
+        run_sales_stream(spark, landing, wh, f"{scratch}/ckpt", daily=True)
+    assert calls["n"] == 1 and wh.current() is None
+    monkeypatch.setattr(wmod.Transaction, "commit", real_commit)
+    run_sales_stream(spark, landing, wh, f"{scratch}/ckpt", daily=True)
+    assert sorted(r.line_id for r in wh.table("lines").collect()) == [1, 2]
+    assert [str(r.revenue) for r in wh.table("daily_profit").collect()] == ["40.00"]
