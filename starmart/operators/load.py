@@ -18,6 +18,7 @@ shuffled once by ``line_id`` and deduplicated and checked in place.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -193,6 +194,26 @@ class StarBuilder:
 LOAD_ORDER = ("markets", "customers", "brands", "products", "sellers", "invoices", "lines")
 # Tables a table's loader reads from the same load.
 _NEEDS = {"sellers": ("markets",), "invoices": ("markets",)}
+# Tables without dependencies on each other are built concurrently, wave by wave.
+LOAD_WAVES = (("markets", "customers", "brands", "products", "lines"), ("sellers", "invoices"))
+
+
+def _run_waves(builder: "StarBuilder", wanted: set[str]) -> None:
+    """Build the wanted tables; the tables of one wave run as concurrent Spark jobs.
+
+    Each table is a handful of small jobs, so submitting independent tables
+    from separate driver threads keeps the cluster busy.  The first failure
+    (in load order) is raised once its wave has finished.
+    """
+    for wave in LOAD_WAVES:
+        names = [n for n in wave if n in wanted]
+        if not names:
+            continue
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            futures = {n: pool.submit(getattr(builder, n)) for n in names}
+        errors = [futures[n].exception() for n in LOAD_ORDER if n in futures and futures[n].exception()]
+        if errors:
+            raise errors[0]
 
 
 def stage_clean_sales(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
@@ -226,9 +247,7 @@ def _build(
     wanted = set(tables)
     for name in tables:
         wanted.update(_NEEDS.get(name, ()))
-    for name in LOAD_ORDER:
-        if name in wanted:
-            getattr(builder, name)()
+    _run_waves(builder, wanted)
     if validate:
         failed = [r for r in load_violations(tx.star()).collect() if r["violations"] > 0]
         if failed:
@@ -279,6 +298,5 @@ def build_unpublished(spark: SparkSession, warehouse: Warehouse, raw_sales: Data
     """Stage the seven tables without validating or publishing them (for the load gate report)."""
     tx = warehouse.begin()
     builder = StarBuilder(tx, stage_clean_sales(tx, raw_sales), raw_products, None)
-    for name in LOAD_ORDER:
-        getattr(builder, name)()
+    _run_waves(builder, set(LOAD_ORDER))
     return tx.star()

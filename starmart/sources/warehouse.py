@@ -13,6 +13,7 @@ of rewriting a table.  One writer at a time is assumed.
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
 import tempfile
 import uuid
 from dataclasses import dataclass, field
@@ -69,6 +70,7 @@ class Transaction:
     tables: dict[str, list[str]]
     written: list[str] = field(default_factory=list)
     committed: bool = False
+    _serial: itertools.count = field(default_factory=itertools.count)
 
     def table(self, name: str) -> DataFrame:
         return self.warehouse._read(name, self.tables.get(name, []))
@@ -90,7 +92,7 @@ class Transaction:
             # Range-partition and sort so each file holds a narrow key range and
             # Parquet row-group statistics let range reads skip the rest.
             out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-        path = f"{self.folder}/{name}/part-{len(self.written):04d}"
+        path = f"{self.folder}/{name}/part-{next(self._serial):04d}"
         out.write.mode("errorifexists").parquet(path)
         self.written.append(path)
         return path
