@@ -6,13 +6,13 @@ import pytest
 from compare import assert_same
 
 from starmart import jobs
-from starmart.operators import load_sql
+from starmart.operators import changes_sql, load_sql
 from starmart.plans import extras_sql, orders_sql, reports_sql
 
 
 def _pairs():
     pairs = {}
-    for module in (reports_sql, orders_sql, load_sql, extras_sql):
+    for module in (reports_sql, orders_sql, load_sql, extras_sql, changes_sql):
         for const in dir(module):
             if not const.endswith("_SQL"):
                 continue
