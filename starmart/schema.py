@@ -84,6 +84,8 @@ DAILY_PROFIT = _struct(
     ("cost", SUM_MONEY, True),
     ("profit", SUM_MONEY, True),
 )
+# Micro-batches already published by a stream, for exactly-once replays.
+STREAM_EPOCHS = _struct(("epoch", T.LongType(), False))
 # Invoice dates known to the streaming daily profit.
 INVOICE_DATES = _struct(("invoice_id", T.LongType(), False), ("sale_date", T.DateType(), False))
 
@@ -103,6 +105,7 @@ WAREHOUSE_TABLES: dict[str, tuple[T.StructType, str]] = {
     **ALL_TABLES,
     "daily_profit": (DAILY_PROFIT, "sale_date"),
     "invoice_dates": (INVOICE_DATES, "invoice_id"),
+    "stream_epochs": (STREAM_EPOCHS, "epoch"),
 }
 
 # Declared text lengths, checked by the column-violation report.

@@ -1,5 +1,5 @@
 """Structured Streaming jobs: the sale-line load and daily profit kept current."""
 
-from starmart.streaming.sales import LineSink, run_sales_stream, sales_stream
+from starmart.streaming.sales import LineSink, NewLineSink, line_updates, run_sales_stream, sales_stream
 
-__all__ = ["LineSink", "run_sales_stream", "sales_stream"]
+__all__ = ["LineSink", "NewLineSink", "line_updates", "run_sales_stream", "sales_stream"]

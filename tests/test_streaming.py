@@ -78,3 +78,25 @@ def test_crash_before_publishing_a_batch_is_exactly_once(spark, scratch, monkeyp
     run_sales_stream(spark, landing, wh, f"{scratch}/ckpt", daily=True)
     assert sorted(r.line_id for r in wh.table("lines").collect()) == [1, 2]
     assert [str(r.revenue) for r in wh.table("daily_profit").collect()] == ["40.00"]
+
+
+def test_line_stream_crash_after_publishing_is_exactly_once(spark, scratch, monkeypatch):
+    """The warehouse commit succeeds but the stream stops before recording the batch: the replay is skipped."""
+    from starmart.streaming import sales as smod
+
+    landing, wh = f"{scratch}/landing", Warehouse(spark, f"{scratch}/wh")
+    land(spark, landing, "a", {}, {"line_id": "2"}, {})
+    real_call = smod.NewLineSink.__call__
+
+    def call_then_stop(self, batch, epoch_id):
+        real_call(self, batch, epoch_id)
+        raise RuntimeError("process lost after publishing")
+
+    monkeypatch.setattr(smod.NewLineSink, "__call__", call_then_stop)
+    with pytest.raises(Exception):
+        run_sales_stream(spark, landing, wh, f"{scratch}/ckpt")
+    monkeypatch.setattr(smod.NewLineSink, "__call__", real_call)
+    run_sales_stream(spark, landing, wh, f"{scratch}/ckpt")
+    land(spark, landing, "b", {}, {"line_id": "3"})
+    run_sales_stream(spark, landing, wh, f"{scratch}/ckpt")
+    assert sorted(r.line_id for r in wh.table("lines").collect()) == [1, 2, 3]
