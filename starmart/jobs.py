@@ -218,7 +218,7 @@ def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """The load gate's rule counts over a freshly built, unpublished star."""
     wh = new_warehouse(spark, "validate-star")
-    return _checks.validate_star(_load.build_unpublished(spark, wh, *_raw(spark, source_dir)))
+    return _checks.validate_star(_load.build_unpublished(wh, *_raw(spark, source_dir)))
 
 
 def duplicate_product_ids(spark: SparkSession, source_dir: str) -> DataFrame:

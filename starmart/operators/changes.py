@@ -19,11 +19,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.operators.keys import max_key, number_rows
 from starmart.operators.replay import replay_requests
-from starmart.schema import AUDIT, SUM_MONEY, Star, conform
+from starmart.schema import AUDIT, Star, conform
 from starmart.sources.warehouse import Snapshot, Warehouse
 
 PRODUCT_TABLE = "products"

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import load_violations
@@ -294,7 +294,7 @@ def load_summary(star: Star) -> DataFrame:
     return out
 
 
-def build_unpublished(spark: SparkSession, warehouse: Warehouse, raw_sales: DataFrame, raw_products: DataFrame) -> Star:
+def build_unpublished(warehouse: Warehouse, raw_sales: DataFrame, raw_products: DataFrame) -> Star:
     """Stage the seven tables without validating or publishing them (for the load gate report)."""
     tx = warehouse.begin()
     builder = StarBuilder(tx, stage_clean_sales(tx, raw_sales), raw_products, None)

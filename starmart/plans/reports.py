@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import currency_text, pct, round_div
 from starmart.functions.tiers import INVOICE_SEGMENTS, NAME_SEGMENTS, tier
 from starmart.operators.keys import number_rows, running_sum
-from starmart.plans.measures import invoice_totals, invoices_with_totals, money_sum, product_line_sums
+from starmart.plans.measures import invoices_with_totals, money_sum, product_line_sums
 from starmart.schema import SUM_MONEY, Star
 
 # Labels of the daily trend: first day, profit up, profit down, unchanged.

@@ -1,7 +1,6 @@
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.functions import (
     clean_date, clean_decimal, clean_integer, currency_text, pct, round_div, tier,

@@ -1,7 +1,6 @@
 """Load scenarios: cleaning rules, re-runs, conflicts, atomic publishing, restarts and batches."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.operators.clean import clean_sales
 from starmart.operators.load import LoadError, load_star, load_summary
