@@ -37,27 +37,52 @@ DEFAULT_ACTOR = "tienda\\admin"
 
 
 class ChangeResult(NamedTuple):
-    """The star after a change, and the change's outcome rows."""
+    """The star after a change, the change's outcome rows, and how to store it.
+
+    ``changed`` tables are rewritten whole; ``appended`` rows become new
+    segments of their tables; the lines of ``removed_products`` lose their
+    product, and only the line segments holding such a product are rewritten.
+    """
 
     star: Star
     outcome: DataFrame
     changed: tuple[str, ...]
+    appended: dict[str, DataFrame] | None = None
+    removed_products: DataFrame | None = None
 
 
 def publish_changes(warehouse: Warehouse, result: ChangeResult) -> Snapshot:
-    """Write the changed tables of ``result`` as one new version."""
+    """Store ``result`` as one new version: rewrites, appended segments and nulled line products.
+
+    Inserting a few sales adds segments instead of rewriting the fact tables,
+    and deleting products rewrites only the line segments that hold them.
+    """
     tx = warehouse.begin()
     for name in result.changed:
-        if name == "audit":
-            # The log only grows: earlier entries stay in their segments.
-            base = warehouse.table("audit")
-            new = result.star.audit.join(base.select("audit_id"), "audit_id", "left_anti")
-            tx.append("audit", new)
-        else:
-            tx.replace(name, result.star.table(name))
+        tx.replace(name, result.star.table(name))
+    removed = result.removed_products
+    if removed is not None:
+        _null_products_in_segments(tx, removed)
+    for name, rows in (result.appended or {}).items():
+        if name == "lines" and removed is not None:
+            rows = _null_line_products(rows, removed)
+        tx.append(name, rows)
     return tx.commit()
 
 
+def _null_products_in_segments(tx, removed: DataFrame) -> None:
+    """Rewrite, with a NULL product, only the line segments that hold a removed product."""
+    from starmart.operators.load import broadcast_if_small
+
+    gone = broadcast_if_small(removed.select("product_id").distinct())
+    kept = []
+    for path in tx.tables.get("lines", []):
+        segment = tx.warehouse._read("lines", [path])
+        hit = segment.select("product_id").join(gone, "product_id", "left_semi").limit(1).count() > 0
+        kept.append(tx._write("lines", _null_line_products(segment, removed), None) if hit else path)
+    tx.tables["lines"] = kept
+
+
 # --- audit rows ------------------------------------------------------------------
 
 def audit_rows(
@@ -100,7 +125,7 @@ def delete_products_audited(
     products = star.products.join(targets.select("product_id"), "product_id", "left_anti")
     lines = _null_line_products(star.lines, targets)
     new_star = star.replace(products=products, lines=lines, audit=star.audit.unionByName(log))
-    return ChangeResult(new_star, log, ("products", "lines", "audit"))
+    return ChangeResult(new_star, log, ("products",), {"audit": log}, targets.select("product_id"))
 
 
 def blocked_note(stock: Column) -> Column:
@@ -122,7 +147,7 @@ def delete_products_guarded(
         return delete_products_audited(star, targets.select("product_id"), actor, at)
     stocked = targets.where(F.col("stock") > 0)
     log = audit_rows(stocked, star.audit, BLOCKED_OPERATION, BLOCKED_STATUS, actor, at, note=blocked_note(F.col("stock")))
-    return ChangeResult(star.replace(audit=star.audit.unionByName(log)), log, ("audit",))
+    return ChangeResult(star.replace(audit=star.audit.unionByName(log)), log, (), {"audit": log})
 
 
 def retire_products(
@@ -143,7 +168,7 @@ def retire_products(
         .otherwise(F.lit("blocked" if blocked else "deleted"))
         .alias("outcome"),
     )
-    return ChangeResult(guarded.star, outcome, guarded.changed)
+    return guarded._replace(outcome=outcome)
 
 
 # --- stock ---------------------------------------------------------------------------
@@ -238,7 +263,7 @@ def register_sales(star: Star, requests: DataFrame) -> ChangeResult:
         invoices=star.invoices.unionByName(new_invoices),
         lines=star.lines.unionByName(new_lines),
     )
-    return ChangeResult(new_star, outcome, ("products", "invoices", "lines"))
+    return ChangeResult(new_star, outcome, ("products",), {"invoices": new_invoices, "lines": new_lines})
 
 
 def process_product_requests(
@@ -281,7 +306,8 @@ def process_product_requests(
         audit=star.audit.unionByName(numbered),
     )
     outcome = replay.select("request_id", "action", "product_id", "outcome", F.col("stock_after").cast("int"))
-    return ChangeResult(new_star, outcome, ("products", "invoices", "lines", "audit"))
+    appended = {"invoices": new_invoices, "lines": new_lines, "audit": numbered}
+    return ChangeResult(new_star, outcome, ("products",), appended, removed)
 
 
 # --- key changes ----------------------------------------------------------------------

@@ -182,3 +182,32 @@ def test_replay_matches_plain_python_with_a_hot_product(spark, seed):
     )
     got = {r.request_id: (r.outcome, r.stock_after) for r in changes.replay_requests(star, req_df).collect()}
     assert got == _python_replay(products, sold, reqs)
+
+
+def test_publishing_appends_sales_and_rewrites_only_touched_segments(spark, scratch):
+    from starmart.schema import ALL_TABLES
+    from starmart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, scratch)
+    star = golden_star(spark)
+    tx = wh.begin()
+    for name in ALL_TABLES:
+        tx.replace(name, star.table(name))
+    tx.commit()
+    before = wh.current().tables["lines"]
+    # Product 14 has no lines: the lines segment is kept as it is.
+    changes.publish_changes(wh, changes.delete_products_audited(wh.star(), spark.createDataFrame([(14,)], "product_id bigint")))
+    assert wh.current().tables["lines"] == before
+    # Sales add a segment to invoices and lines.
+    req = requests(spark, [(1, "SELL", 10, 1)])
+    changes.publish_changes(wh, changes.register_sales(wh.star(), req))
+    after_sale = wh.current().tables["lines"]
+    assert after_sale[:-1] == before and len(after_sale) == 2
+    # Product 12 has line 4 in the first segment only: that segment is rewritten.
+    changes.publish_changes(wh, changes.delete_products_audited(wh.star(), spark.createDataFrame([(12,)], "product_id bigint")))
+    now = wh.current().tables["lines"]
+    assert now[0] != before[0] and now[1] == after_sale[1]
+    lines = {r.line_id: r.product_id for r in wh.table("lines").collect()}
+    assert lines[4] is None and len(lines) == 7
+    assert sorted(r.product_id for r in wh.table("audit").collect()) == [12, 14]
+    assert len({r.audit_id for r in wh.table("audit").collect()}) == 2
