@@ -41,7 +41,8 @@ class ChangeResult(NamedTuple):
 
     ``changed`` tables are rewritten whole; ``appended`` rows become new
     segments of their tables; the lines of ``removed_products`` lose their
-    product, and only the line segments holding such a product are rewritten.
+    product, and ``repriced`` (product ids, factor) scales their lines' prices;
+    in both cases only the line segments holding such a product are rewritten.
     """
 
     star: Star
@@ -49,6 +50,7 @@ class ChangeResult(NamedTuple):
     changed: tuple[str, ...]
     appended: dict[str, DataFrame] | None = None
     removed_products: DataFrame | None = None
+    repriced: tuple[DataFrame, Decimal] | None = None
 
 
 def publish_changes(warehouse: Warehouse, result: ChangeResult) -> Snapshot:
@@ -62,7 +64,10 @@ def publish_changes(warehouse: Warehouse, result: ChangeResult) -> Snapshot:
         tx.replace(name, result.star.table(name))
     removed = result.removed_products
     if removed is not None:
-        _null_products_in_segments(tx, removed)
+        _rewrite_line_segments(tx, removed, lambda segment: _null_line_products(segment, removed))
+    if result.repriced is not None:
+        products, factor = result.repriced
+        _rewrite_line_segments(tx, products, lambda segment: _reprice_lines(segment, products, factor))
     for name, rows in (result.appended or {}).items():
         if name == "lines" and removed is not None:
             rows = _null_line_products(rows, removed)
@@ -70,16 +75,16 @@ def publish_changes(warehouse: Warehouse, result: ChangeResult) -> Snapshot:
     return tx.commit()
 
 
-def _null_products_in_segments(tx, removed: DataFrame) -> None:
-    """Rewrite, with a NULL product, only the line segments that hold a removed product."""
+def _rewrite_line_segments(tx, products: DataFrame, rewrite) -> None:
+    """Apply ``rewrite`` to the line segments that hold any of ``products``; keep the others."""
     from starmart.operators.load import broadcast_if_small
 
-    gone = broadcast_if_small(removed.select("product_id").distinct())
+    wanted = broadcast_if_small(products.select("product_id").distinct())
     kept = []
     for path in tx.tables.get("lines", []):
         segment = tx.warehouse._read("lines", [path])
-        hit = segment.select("product_id").join(gone, "product_id", "left_semi").limit(1).count() > 0
-        kept.append(tx._write("lines", _null_line_products(segment, removed), None) if hit else path)
+        hit = segment.select("product_id").join(wanted, "product_id", "left_semi").limit(1).count() > 0
+        kept.append(tx._write("lines", rewrite(segment), None) if hit else path)
     tx.tables["lines"] = kept
 
 
@@ -187,17 +192,21 @@ def reprice_brand(star: Star, brand: str = "Vela", rate: Decimal | str = Decimal
     """Scale the unit price of the sale lines of one brand's products, rounded to cents."""
     factor = Decimal(1) + Decimal(str(rate))
     brand_ids = star.brands.where(F.col("brand") == brand).select("brand_id")
-    product_ids = star.products.join(brand_ids, "brand_id", "left_semi").select(
-        F.col("product_id").alias("_pid"), F.lit(True).alias("_hit")
-    )
-    joined = star.lines.join(product_ids, star.lines["product_id"] == product_ids["_pid"], "left")
+    products = star.products.join(brand_ids, "brand_id", "left_semi").select("product_id")
+    lines = _reprice_lines(star.lines, products, factor)
+    outcome = lines.select("line_id", "product_id", "unit_price")
+    return ChangeResult(star.replace(lines=lines), outcome, (), repriced=(products, factor))
+
+
+def _reprice_lines(lines: DataFrame, products: DataFrame, factor: Decimal) -> DataFrame:
+    """Lines with the unit price of the given products scaled by ``factor``, rounded to cents."""
+    hits = products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_hit")).distinct()
+    joined = lines.join(hits, lines["product_id"] == hits["_pid"], "left")
     price = F.when(F.col("_hit"), F.round(F.col("unit_price") * F.lit(factor), 2)).otherwise(F.col("unit_price"))
-    lines = joined.select(
+    return joined.select(
         "line_id", "ship_date", "invoice_id", "product_id", "quantity",
         price.cast("decimal(18,2)").alias("unit_price"), "unit_cost",
     )
-    outcome = lines.select("line_id", "product_id", "unit_price")
-    return ChangeResult(star.replace(lines=lines), outcome, ("lines",))
 
 
 # --- ordered request replay ---------------------------------------------------------
