@@ -17,6 +17,7 @@ REQUEST_SCHEMA = (
 
 
 def requests(spark, rows):
+    # Made-up product requests: one per (id, action, product, quantity), a minute apart.
     t0 = dt.datetime(2017, 11, 1, 9, 0)
     full = [
         (rid, t0 + dt.timedelta(minutes=rid), action, pid, qty, D("9.99") if action == "SELL" else None,
