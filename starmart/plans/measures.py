@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from starmart.schema import SUM_MONEY
 
 
-def revenue_of(lines_price: str = "unit_price") -> Column:
-    return F.col(lines_price) * F.col("quantity")
-
-
 def money_sum(c: Column) -> Column:
     return F.sum(c).cast(SUM_MONEY)
 

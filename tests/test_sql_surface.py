@@ -74,3 +74,10 @@ def test_clustered_copy_has_disjoint_date_ranges(spark, scratch):
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
     march = stored.where((F.col("sale_date") >= dt.date(2016, 3, 1)) & (F.col("sale_date") < dt.date(2016, 4, 1)))
     assert "PushedFilters: [IsNotNull(sale_date), GreaterThanOrEqual(sale_date,2016-03-01)" in march._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distinct_values_drops_nulls(spark):
+    from starmart.plans.orders import distinct_values
+
+    df = spark.createDataFrame([("Black",), (None,), ("Black",), ("red",)], "color string")
+    assert sorted(r.color for r in distinct_values(df, "color").collect()) == ["Black", "red"]
