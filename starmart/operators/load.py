@@ -45,12 +45,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 
 
 def _copies(tuples: DataFrame, key: list[str], rows_per_key: str) -> DataFrame:
-    """Distinct tuples with ``_copies`` = number of distinct tuples sharing the key."""
+    """Distinct tuples with ``_copies`` = number of distinct tuples sharing the key.
+
+    With one row per key (sale lines) the rows are shuffled once by key and
+    deduplicated in place.  With many rows per key the other columns are
+    gathered per key into a set, partially aggregated before the one shuffle
+    by key, so a key holding many rows arrives as one small set per map task.
+    """
     if rows_per_key == "one":
         distinct = tuples.repartition(*key).distinct()
-    else:
-        distinct = tuples.distinct()
-    return distinct.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+        return distinct.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    others = [c for c in tuples.columns if c not in key]
+    sets = tuples.groupBy(*key).agg(F.collect_set(F.struct(*others)).alias("_set"))
+    return sets.select(*key, F.size("_set").alias("_copies"), F.explode("_set").alias("_t")).select(
+        *key, *[F.col(f"_t.{c}").alias(c) for c in others], "_copies"
+    )
 
 
 def _new_or_conflicting(candidates: DataFrame, existing: DataFrame, match: list[str]) -> DataFrame:
