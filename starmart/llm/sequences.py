@@ -2,8 +2,8 @@
 
 Documents are encoded, ended by an end id, and laid one after the other into
 sequences of a fixed length.  An Arrow IPC file holds them as batches of two
-fixed-size lists: ``ids`` and ``mask`` (1 for a token, 0 for the padding after
-a file's last token).  All values of a column lie in one buffer, so sequence
+fixed-size lists: ``ids`` and ``mask`` (true for a token, false for the padding
+after a file's last token).  Ids take two bytes if the vocabulary allows.  All values of a column lie in one buffer, so sequence
 ``i`` is found by arithmetic and read without copying or decoding.  A second
 file beside each holds where its documents begin.
 """
@@ -32,8 +32,9 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
-def _sequence_schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def _sequence_schema(length: int, vocabulary: int) -> pa.Schema:
+    ids = pa.uint16() if vocabulary <= 1 << 16 else pa.uint32()
+    return pa.schema([("ids", pa.list_(ids, length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 def write_sequences(
@@ -56,15 +57,15 @@ def write_sequences(
     run again writes files of new names, and only those of the run that Spark
     accepted are listed.
     """
-    kind = docs.schema[id_column].dataType
-    schema = _sequence_schema(length)
-
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         system, root = _open(folder)
         system.create_dir(root, recursive=True)
         name = f"{part:06d}-{uuid.uuid4().hex}"
-        coder, rest, total, count = encoder(tokenizer), np.zeros(0, np.uint32), 0, 0
+        coder, total, count = encoder(tokenizer), 0, 0
+        schema = _sequence_schema(length, max(coder.size, end_id + 1))
+        kind = schema.field("ids").type.value_type.to_pandas_dtype()
+        rest = np.zeros(0, kind)
         index = None
         with (
             system.open_output_stream(posixpath.join(root, f"{name}.arrow")) as out,
@@ -78,7 +79,7 @@ def write_sequences(
 
             for rows_ in slices(batches):
                 ids, borders = coder.encode(rows_.column(1).cast(pa.string()))
-                ids = np.insert(ids, borders[1:], end_id).astype(np.uint32)
+                ids = np.insert(ids, borders[1:], end_id).astype(kind)
                 ends = borders[1:] + np.arange(1, len(borders))
                 starts = np.concatenate(([0], ends[:-1]))
                 known = pa.RecordBatch.from_arrays(
@@ -90,11 +91,11 @@ def write_sequences(
                 rest = np.concatenate((rest, ids))
                 full = len(rest) // (length * batch) * length * batch
                 for at in range(0, full, length * batch):
-                    put(rest[at : at + length * batch], np.ones(length * batch, np.uint8))
+                    put(rest[at : at + length * batch], np.ones(length * batch, bool))
                 rest = rest[full:]
             if len(rest):
-                mask = np.zeros(-(-len(rest) // length) * length, np.uint8)
-                mask[: len(rest)] = 1
+                mask = np.zeros(-(-len(rest) // length) * length, bool)
+                mask[: len(rest)] = True
                 put(np.pad(rest, (0, len(mask) - len(rest))), mask)
             if index:
                 index.close()
@@ -105,7 +106,7 @@ def write_sequences(
                 [pa.array(v, t) for v, t in zip(values, types)], ["part", "path", "n_tokens", "n_documents"]
             )
 
-    texts = docs.select(F.col(id_column).cast(kind).alias("id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
     files = stored(ordered.mapInArrow(rows, _FILE), "sequence-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
@@ -148,7 +149,7 @@ def read_documents(files: DataFrame, id_type: str = "bigint") -> DataFrame:
                         for a, n in zip(first.tolist(), sizes.tolist()):
                             crc = 0
                             for piece in _pieces(held, len(held[0]), a, a + n):
-                                crc = zlib.crc32(piece, crc)
+                                crc = zlib.crc32(piece.astype("<u4"), crc)
                             sums.append(crc)
                         columns = [known.column("id"), pa.array(first + start), pa.array(sizes), pa.array(sums, pa.int64())]
                         yield pa.RecordBatch.from_arrays(columns, ["id", "start", "n_tokens", "ids_crc32"])

@@ -8,7 +8,7 @@ from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose token ids a worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
+_SPACE = r"[\s\pZ\x{85}\x{1c}-\x{1f}]"
+#: Parts that no safe cut begins or ends: white space alone, doubled at the start, or at the end.
+_UNSAFE = rf"^$|^{_SPACE}{_SPACE}|{_SPACE}$"
 
 
 def _spans(surfaces: Iterator[str]) -> list[tuple[int, int]]:
@@ -47,6 +50,7 @@ class Encoder(dict):
             self.spans = lambda text: _spans(p.surface for p in model.encode(text, return_type="proto").pieces)
             pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
             self.cuts = " " if not any("▁" in p.lstrip("▁") for p in pieces) else ""
+            self.size = model.get_piece_size()
             self.joins = None  # the library itself puts a space before every text
         else:
             from tokenizers import Tokenizer
@@ -54,6 +58,7 @@ class Encoder(dict):
             model = Tokenizer.from_file(path)
             model.no_truncation()
             model.no_padding()
+            self.size = model.get_vocab_size(with_added_tokens=True)
             self.joins = lambda text: model.encode(text, add_special_tokens=False)
             self.ids = lambda text: model.encode_batch_fast([text], add_special_tokens=False)[0].ids
             self.spans = lambda text: model.encode(text, add_special_tokens=False).offsets
@@ -66,26 +71,37 @@ class Encoder(dict):
     def _pack(self, text: str) -> bytes:
         return array("I", self.ids(text)).tobytes()
 
-    def _safe(self, part: str) -> bool:
-        """Whether ``part``, white space and a word or a text's first word, begins and ends at safe cuts."""
-        return part[-1:].strip() != "" and (part[0] not in self.cuts or not part[1].isspace())
-
-    def learn(self, parts: list[str]) -> None:
-        """Remember the ids of all ``parts``; those to come are encoded as one text, which is faster than one by one."""
+    def learn(self, parts: pa.StringArray) -> list[bytes | None]:
+        """The ids of all different ``parts``; those not yet known are encoded as one text, which is faster than one by one."""
         if len(self) + len(parts) > REMEMBERED:
             self.clear()
-        new = [p for p in parts if p not in self]
-        spaced = [p for p in new if self._safe(p) and p[0] in self.cuts]
-        self.update((p, self._pack(p) if self._safe(p) else None) for p in new if not self._safe(p) or p[0] not in self.cuts)
+        names = parts.to_pylist()
+        found = list(map(self.get, names, repeat(0)))
+        new = np.flatnonzero(np.fromiter((x == 0 for x in found), bool, len(found)))
+        spaced = pc.starts_with(parts, self.cuts[0])
+        for space in self.cuts[1:]:
+            spaced = pc.or_(spaced, pc.starts_with(parts, space))
+        unsafe = pc.match_substring_regex(parts, _UNSAFE).to_numpy(zero_copy_only=False)[new]
+        spaced = spaced.to_numpy(zero_copy_only=False)[new]
+        for i in new[unsafe].tolist():
+            found[i] = None
+        for i in new[~unsafe & ~spaced].tolist():  # the first words of texts
+            found[i] = self._pack(names[i])
+        rest = new[~unsafe & spaced].tolist()
         if not self.joins:
-            self.update((p, self._pack(p[1:])) for p in spaced)
-            return
-        for at in range(0, len(spaced), 10_000):
-            some = spaced[at : at + 10_000]
-            found = self.joins("".join(some))
-            ids, begins = array("I", found.ids), [a for a, _ in found.offsets]
-            borders = [bisect_left(begins, x) for x in accumulate(map(len, some), initial=0)]
-            self.update((part, ids[i:j].tobytes()) for part, (i, j) in zip(some, pairwise(borders)))
+            for i in rest:
+                found[i] = self._pack(names[i][1:])
+        for at in range(0, len(rest) if self.joins else 0, 20_000):
+            some = rest[at : at + 20_000]
+            made = self.joins("".join([names[i] for i in some]))
+            ids = array("I", made.ids).tobytes()
+            begins = np.fromiter(chain.from_iterable(made.offsets), np.int64, len(ids) // 2)[::2]
+            sizes = np.fromiter((len(names[i]) for i in some), np.int64, len(some))
+            borders = (np.searchsorted(begins, np.append(0, np.cumsum(sizes))) * 4).tolist()
+            for i, (a, b) in zip(some, pairwise(borders)):
+                found[i] = ids[a:b]
+        self.update((names[i], found[i]) for i in new.tolist())
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and where each text's ids begin and end among them.
@@ -100,15 +116,14 @@ class Encoder(dict):
             marked = pc.replace_substring(marked, space, "\0" + space)
         lists = pc.split_pattern(marked, "\0")
         coded = lists.flatten().dictionary_encode()
-        parts, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        parts, which = coded.dictionary, coded.indices.to_numpy()
         borders = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        if not whole.all():
-            self.learn(parts)
-        found = [self.get(p) for p in parts]
+        found = self.learn(parts) if self.cuts else [None] * len(parts)
         unsafe = np.fromiter((x is None for x in found), bool, len(found))
         whole |= np.add.reduceat(np.append(unsafe[which], False), borders[:-1]).astype(bool) if len(borders) > 1 else False
-        sizes = np.fromiter((len(x or b"") // 4 for x in found), np.int64, len(found))
-        pool = np.frombuffer(b"".join(x or b"" for x in found), np.uint32)
+        found = [x or b"" for x in found]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        pool = np.frombuffer(b"".join(found), np.uint32)
         counts = sizes[which]
         ends = np.concatenate(([0], np.cumsum(counts)))
         origin = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
