@@ -9,6 +9,7 @@ one process the load runs once and later jobs read the published tables.
 
 from __future__ import annotations
 
+import datetime as _dt
 import threading
 import uuid
 
@@ -47,8 +48,15 @@ def load_into(spark: SparkSession, source_dir: str, warehouse: Warehouse):
     return load_star(warehouse, read_input(spark, source_dir, "raw_sales"), read_input(spark, source_dir, "raw_products"))
 
 
+def _input_state(spark: SparkSession, source_dir: str) -> str:
+    """Names and change times of the files that the star is loaded from, as one hash."""
+    files = [read_input(spark, source_dir, t).select("_metadata.file_path", "_metadata.file_modification_time") for t in ("raw_sales", "raw_products")]
+    seen = files[0].union(files[1]).distinct().agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    return "-".join(map(str, seen))
+
+
 def _published_load(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Snapshot]:
-    key = source_dir.rstrip("/")
+    key = f"{source_dir.rstrip('/')} {_input_state(spark, source_dir)}"
     with _lock:
         known = _published.get(key)
         if known is None:
@@ -107,8 +115,10 @@ supplier_cost_increase = _report(_r.supplier_cost_increase)
 
 
 def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Calendar of every day between the first and last sale of the published star."""
-    return _r.calendar_dimension(published_star(spark, source_dir).invoices)
+    """Write a calendar table of every day between the first and last sale of the published star; returns it."""
+    path = f"{workspace(spark)}/starmart/calendar-{uuid.uuid4().hex[:12]}"
+    _r.calendar_dimension(published_star(spark, source_dir).invoices).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def mean_stock(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -276,10 +286,13 @@ def _change_job(name: str, fn, action: str | None, **params):
     return job
 
 
+# The requests of a file are logged as the shop's administrator at the year's closing, however late the job runs.
+REQUEST_SIGNATURE = {"actor": "tienda\\admin", "at": _dt.datetime(2018, 1, 1)}
+
 register_sales = _change_job("register_sales", _changes.register_sales, None)
-delete_products_audited = _change_job("delete_products_audited", _changes.delete_products_audited, "DELETE")
-delete_products_guarded = _change_job("delete_products_guarded", _changes.delete_products_guarded, "DELETE")
-retire_products = _change_job("retire_products", _changes.retire_products, "RETIRE")
+delete_products_audited = _change_job("delete_products_audited", _changes.delete_products_audited, "DELETE", **REQUEST_SIGNATURE)
+delete_products_guarded = _change_job("delete_products_guarded", _changes.delete_products_guarded, "DELETE", **REQUEST_SIGNATURE)
+retire_products = _change_job("retire_products", _changes.retire_products, "RETIRE", **REQUEST_SIGNATURE)
 process_product_requests = _change_job("process_product_requests", _changes.process_product_requests, None)
 
 

@@ -14,6 +14,7 @@ keys, stock updates, nulling line products, audit rows) is plain DataFrame work.
 from __future__ import annotations
 
 import datetime as _dt
+import getpass
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -32,8 +33,10 @@ BLOCKED_OPERATION = "DELETE - BLOQUEADO"
 DELETED_STATUS = "Eliminado"
 BLOCKED_STATUS = "Bloqueado"
 
-DEFAULT_AT = _dt.datetime(2018, 1, 1, 0, 0, 0)
-DEFAULT_ACTOR = "tienda\\admin"
+
+def _signed(actor: str | None, at: _dt.datetime | None) -> tuple[str, _dt.datetime]:
+    """Who makes a change and when: the session's user and the current time unless given."""
+    return actor or getpass.getuser(), at or _dt.datetime.now()
 
 
 class ChangeResult(NamedTuple):
@@ -105,12 +108,15 @@ def audit_rows(
         (note if note is not None else F.lit(None).cast("string")).alias("note"),
     )
     numbered = number_rows(rows, [F.col("product_id")], "audit_id", start=max_key(existing_audit, "audit_id"))
-    return conform(numbered, AUDIT)
+    # Stored once: the rows that a change returns are those that it publishes.
+    return conform(numbered, AUDIT).checkpoint()
 
 
 def _null_line_products(lines: DataFrame, removed: DataFrame) -> DataFrame:
     """Set product_id to NULL on the lines of the removed products (ON DELETE SET NULL)."""
-    gone = removed.select(F.col("product_id").alias("_gone"), F.lit(True).alias("_is_gone"))
+    from starmart.operators.load import broadcast_if_small
+
+    gone = broadcast_if_small(removed.select(F.col("product_id").alias("_gone"), F.lit(True).alias("_is_gone")))
     joined = lines.join(gone, lines["product_id"] == gone["_gone"], "left")
     return joined.select(
         "line_id", "ship_date", "invoice_id",
@@ -122,9 +128,10 @@ def _null_line_products(lines: DataFrame, removed: DataFrame) -> DataFrame:
 # --- deletes -----------------------------------------------------------------------
 
 def delete_products_audited(
-    star: Star, product_ids: DataFrame, actor: str = DEFAULT_ACTOR, at: _dt.datetime = DEFAULT_AT
+    star: Star, product_ids: DataFrame, actor: str | None = None, at: _dt.datetime | None = None
 ) -> ChangeResult:
     """Delete the products, log each deleted row, and null the product on their lines."""
+    actor, at = _signed(actor, at)
     targets = star.products.join(product_ids.select("product_id").distinct(), "product_id", "left_semi")
     log = audit_rows(targets, star.audit, DELETE_OPERATION, DELETED_STATUS, actor, at)
     products = star.products.join(targets.select("product_id"), "product_id", "left_anti")
@@ -138,7 +145,7 @@ def blocked_note(stock: Column) -> Column:
 
 
 def delete_products_guarded(
-    star: Star, product_ids: DataFrame, actor: str = DEFAULT_ACTOR, at: _dt.datetime = DEFAULT_AT
+    star: Star, product_ids: DataFrame, actor: str | None = None, at: _dt.datetime | None = None
 ) -> ChangeResult:
     """Delete the products only if none has stock; otherwise delete nothing and log the stocked ones.
 
@@ -146,6 +153,7 @@ def delete_products_guarded(
     any target has stock.  A blocked delete changes only the audit log, so
     products and lines are not rewritten.
     """
+    actor, at = _signed(actor, at)
     targets = star.products.join(product_ids.select("product_id").distinct(), "product_id", "left_semi")
     blocked = targets.agg(F.coalesce(F.bool_or(F.col("stock") > 0), F.lit(False)).alias("b")).collect()[0]["b"]
     if not blocked:
@@ -156,7 +164,7 @@ def delete_products_guarded(
 
 
 def retire_products(
-    star: Star, product_ids: DataFrame, actor: str = DEFAULT_ACTOR, at: _dt.datetime = DEFAULT_AT
+    star: Star, product_ids: DataFrame, actor: str | None = None, at: _dt.datetime | None = None
 ) -> ChangeResult:
     """Refuse unknown and sold products; send the rest together to the guarded delete."""
     requested = product_ids.select("product_id").where(F.col("product_id").isNotNull()).distinct()
@@ -295,7 +303,7 @@ def process_product_requests(
         "request_id", "product_id", "product", "brand_id",
         F.col("stock_before").alias("stock"),
         (F.lit(at).cast("timestamp_ntz") if at else F.col("requested_at").cast("timestamp_ntz")).alias("logged_at"),
-        F.col("actor") if actor_from_request else F.lit(DEFAULT_ACTOR).alias("actor"),
+        F.col("actor") if actor_from_request else F.lit(getpass.getuser()).alias("actor"),
         F.lit(PRODUCT_TABLE).alias("table_name"),
         F.when(F.col("outcome") == "deleted", F.lit(DELETE_OPERATION)).otherwise(F.lit(BLOCKED_OPERATION)).alias("operation"),
         F.when(F.col("outcome") == "deleted", F.lit(DELETED_STATUS)).otherwise(F.lit(BLOCKED_STATUS)).alias("status"),
@@ -337,6 +345,20 @@ class KeyChangeRefused(RuntimeError):
     """A key change would orphan rows whose foreign key refuses it."""
 
 
+def _refuse_collisions(table: str, keys: DataFrame, changes: DataFrame) -> None:
+    """Fail if a key is changed twice, or if two rows would have one key afterwards."""
+    twice = changes.groupBy("old_key").count().where("count > 1").select("old_key").limit(3).collect()
+    if twice:
+        raise KeyChangeRefused(f"{table}: several changes for key {', '.join(str(r[0]) for r in twice)}")
+    moved = keys.join(changes, F.col("key") == F.col("old_key")).where(F.col("new_key").isNotNull())
+    new = moved.groupBy("new_key").count().withColumnRenamed("count", "moved")
+    staying = keys.join(changes, F.col("key") == F.col("old_key"), "left_anti").select("key", F.lit(1).alias("stays"))
+    taken = new.join(staying, F.col("new_key") == F.col("key"), "left").where((F.col("moved") > 1) | F.col("stays").isNotNull())
+    found = taken.select("new_key").limit(3).collect()
+    if found:
+        raise KeyChangeRefused(f"{table}: key {', '.join(str(r[0]) for r in found)} is taken")
+
+
 def apply_key_changes(star: Star, table: str, changes: DataFrame, key: str) -> ChangeResult:
     """Delete (``new_key`` NULL) or re-key parent rows of ``table`` and cascade to the children.
 
@@ -348,6 +370,7 @@ def apply_key_changes(star: Star, table: str, changes: DataFrame, key: str) -> C
     """
     ch = changes.select("old_key", "new_key").distinct()
     parent = star.table(table)
+    _refuse_collisions(table, parent.select(F.col(key).alias("key")), ch)
     joined = parent.join(ch, parent[key] == ch["old_key"], "left")
     deleted = F.col("old_key").isNotNull() & F.col("new_key").isNull()
     new_parent = joined.where(~deleted).withColumn(

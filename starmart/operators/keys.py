@@ -13,28 +13,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.warehouse import workspace
+
 _POSITION_BITS = 33  # monotonically_increasing_id: partition id above bit 33, row position below
 
 
-def number_rows(df: DataFrame, order_by: list[Column | str], name: str, start: Column | int = 0) -> DataFrame:
-    """Add ``name`` = start + 1, start + 2, ... in ``order_by`` order.
+def placed(df: DataFrame, order_by: list[Column | str]) -> DataFrame:
+    """``df`` range-partitioned and sorted, with each row's partition ``_part`` and place ``_mid`` fixed.
 
-    ``order_by`` must be a total order over the rows, so a row's number is its
-    rank whatever the partition boundaries are.  The per-partition counts and
-    the numbered rows read the same range-partitioned shuffle (Spark reuses
-    the identical exchange), so offsets and positions always agree.
+    The rows are checkpointed, so that everything read from the result sees
+    the same partitions: a range partitioning that is computed again may sample
+    other boundaries.
     """
+    workspace(df.sparkSession)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_mid"), _POSITION_BITS)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: bounded by the partition count, safe to broadcast.
+    return tagged.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).checkpoint()
+
+
+def _earlier(tagged: DataFrame, value: Column) -> DataFrame:
+    """Total of ``value`` in all partitions before each one.  One row per partition: safe to broadcast."""
+    totals = tagged.groupBy("_part").agg(value.alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return F.broadcast(totals.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+
+
+def number_rows(df: DataFrame, order_by: list[Column | str], name: str, start: Column | int = 0) -> DataFrame:
+    """Add ``name`` = start + 1, start + 2, ... in ``order_by`` order, without gaps or repeats.
+
+    A row's number is its place in its partition after the rows of all
+    partitions before it.  Rows that tie in ``order_by`` are numbered in any order.
+    """
+    tagged = placed(df, order_by)
     position = F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     base = F.lit(start) if isinstance(start, int) else start
-    numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
+    numbered = tagged.join(_earlier(tagged, F.count(F.lit(1))), "_part")
     return numbered.withColumn(name, (base + F.col("_offset") + position + 1).cast("bigint")).drop(
         "_mid", "_part", "_offset"
     )
@@ -58,16 +72,9 @@ def running_sum(df: DataFrame, order_by: list[Column | str], value: str, name: s
     running sum is computed inside it and offset by the totals of the
     partitions before it, so no single task sees all rows.
     """
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_mid"), _POSITION_BITS)
-    sums = tagged.groupBy(part.alias("_part")).agg(F.sum(value).alias("_s"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select("_part", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"))
+    tagged = placed(df, order_by)
     local = F.sum(value).over(
-        Window.partitionBy(part).orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    with_local = tagged.withColumn("_local", local)
-    joined = with_local.join(F.broadcast(offsets), part == F.col("_part"))
+    joined = tagged.withColumn("_local", local).join(_earlier(tagged, F.sum(value)), "_part")
     return joined.withColumn(name, F.col("_offset") + F.col("_local")).drop("_mid", "_part", "_offset", "_local")

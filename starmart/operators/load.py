@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,9 @@ from starmart.sources.warehouse import Snapshot, Transaction, Warehouse
 # A dimension joined by broadcast must stay under this many rows.
 BROADCAST_ROWS = 1_000_000
 
+# Reports filter invoices by date and sum lines by invoice, so both are stored in that order.
+STORED_ORDER = {"invoices": ("sale_date",), "lines": ("invoice_id",)}
+
 Progress = Callable[[str], None]
 
 
@@ -45,21 +50,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 
 
 def _copies(tuples: DataFrame, key: list[str], rows_per_key: str) -> DataFrame:
-    """Distinct tuples with ``_copies`` = number of distinct tuples sharing the key.
+    """One tuple per key with ``_copies`` > 1 if the key has different ones.
 
     With one row per key (sale lines) the rows are shuffled once by key and
-    deduplicated in place.  With many rows per key the other columns are
-    gathered per key into a set, partially aggregated before the one shuffle
-    by key, so a key holding many rows arrives as one small set per map task.
+    deduplicated in place (a conflicting key then keeps all its tuples).  With
+    many rows per key the smallest and largest value of each other column are
+    compared, and whether it is NULL in some rows only.  These are aggregated
+    before the one shuffle by key and take the same memory however many
+    different rows a key has.
     """
     if rows_per_key == "one":
         distinct = tuples.repartition(*key).distinct()
         return distinct.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
     others = [c for c in tuples.columns if c not in key]
-    sets = tuples.groupBy(*key).agg(F.collect_set(F.struct(*others)).alias("_set"))
-    return sets.select(*key, F.size("_set").alias("_copies"), F.explode("_set").alias("_t")).select(
-        *key, *[F.col(f"_t.{c}").alias(c) for c in others], "_copies"
-    )
+    ends = [f(c).alias(f"_{n}_{c}") for c in others for n, f in (("min", F.min), ("max", F.max), ("n", F.count))]
+    spans = tuples.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), *ends)
+    same = [(F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}"))) & F.col(f"_n_{c}").isin(0, F.col("_rows")) for c in others]
+    differ = F.when(reduce(and_, same), F.lit(1)).otherwise(F.lit(2)).alias("_copies")
+    return spans.select(*key, *[F.col(f"_min_{c}").alias(c) for c in others], differ)
 
 
 def _new_or_conflicting(candidates: DataFrame, existing: DataFrame, match: list[str]) -> DataFrame:
@@ -150,7 +158,7 @@ class StarBuilder:
 
     def _stage(self, name: str, rows: DataFrame) -> None:
         key = STAR_TABLES[name][1]
-        path = self.tx._write(name, rows, None, keep=("_copies",))
+        path = self.tx._write(name, rows, STORED_ORDER.get(name), keep=("_copies",))
         written = self.tx.warehouse.spark.read.parquet(path)
         # One small job: row count and the largest number of rows sharing a key.
         stats = written.agg(F.count(F.lit(1)).alias("n"), F.max("_copies").alias("most")).collect()[0]
@@ -252,17 +260,23 @@ def _build(
     on_progress: Progress | None,
 ) -> Snapshot:
     tx = warehouse.begin()
-    builder = StarBuilder(tx, stage_clean_sales(tx, raw_sales), raw_products, on_progress)
-    wanted = set(tables)
-    for name in tables:
-        wanted.update(_NEEDS.get(name, ()))
-    _run_waves(builder, wanted)
-    if validate:
-        failed = [r for r in load_violations(tx.star()).collect() if r["violations"] > 0]
-        if failed:
-            detail = "; ".join(f"{r['rule']} ({r['code']}): {r['violations']}" for r in failed)
-            raise LoadError(f"validation failed, nothing published: {detail}")
-    return tx.commit()
+    try:
+        builder = StarBuilder(tx, stage_clean_sales(tx, raw_sales), raw_products, on_progress)
+        wanted = set(tables)
+        for name in tables:
+            wanted.update(_NEEDS.get(name, ()))
+        _run_waves(builder, wanted)
+        if validate:
+            failed = [r for r in load_violations(tx.star()).collect() if r["violations"] > 0]
+            if failed:
+                detail = "; ".join(f"{r['rule']} ({r['code']}): {r['violations']}" for r in failed)
+                raise LoadError(f"validation failed, nothing published: {detail}")
+        snapshot = tx.commit()
+    except Exception:
+        tx.discard()
+        raise
+    tx.discard("_clean")
+    return snapshot
 
 
 def load_star(

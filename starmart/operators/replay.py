@@ -31,9 +31,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.keys import placed
 from starmart.schema import Star
 
-_POSITION_BITS = 33
 ORDER = ["product_id", "requested_at", "request_id"]
 
 REPLAY_SCHEMA = T.StructType([
@@ -46,16 +46,9 @@ REPLAY_SCHEMA = T.StructType([
 ])
 
 
-def _slices(rows: DataFrame) -> DataFrame:
-    """Range-partition in request order; ``_part`` and ``_mid`` give each row's slice and place.
-
-    A hot product spans several range partitions, each a slice of its history.
-    The tagged rows are checkpointed (to the shared checkpoint folder) so every
-    later pass sees the same slices; so are the results of the later passes.
-    """
-    ordered = rows.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    return tagged.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).checkpoint()
+def _in_order(rows: DataFrame) -> DataFrame:
+    """The rows in request order; a hot product spans several partitions, each a slice of its history."""
+    return placed(rows, ORDER)
 
 
 def _running(tagged: DataFrame, sums: dict[str, Column], keys: tuple[str, ...] = ()) -> DataFrame:
@@ -103,7 +96,7 @@ def replay_requests(star: Star, requests: DataFrame) -> DataFrame:
     )
     valid_sell = (F.col("action") == "SELL") & F.col("_known") & (F.col("quantity") > 0)
     rows = rows.withColumn("_vq", F.when(valid_sell, F.col("quantity").cast("long")).otherwise(F.lit(0).cast("long")))
-    tagged = _slices(rows)
+    tagged = _in_order(rows)
 
     # Pass 1: assume every valid sale is accepted.
     a = _running(tagged, {"vq": F.col("_vq"), "vs": (F.col("_vq") > 0).cast("long")})

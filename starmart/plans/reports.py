@@ -341,11 +341,12 @@ def customer_mean_ticket(star: Star) -> DataFrame:
 def _name_groups(star: Star) -> DataFrame:
     # Lines reduced to invoice totals first; a NULL invoice id forms its own group.
     totals = star.lines.groupBy("invoice_id").agg(money_sum(F.col("unit_price") * F.col("quantity")).alias("revenue"))
-    with_customer = totals.join(star.invoices.select("invoice_id", "customer_id"), "invoice_id", "left").join(
-        star.customers.select("customer_id", "customer"), "customer_id", "left"
+    # Then to one row per customer, so that a customer with very many invoices is no hot key of the next join.
+    per_customer = totals.join(star.invoices.select("invoice_id", "customer_id"), "invoice_id", "left").groupBy("customer_id").agg(
+        F.count("invoice_id").alias("invoices"), money_sum(F.col("revenue")).alias("revenue")
     )
-    groups = with_customer.groupBy("customer").agg(
-        F.count_distinct("invoice_id").cast("bigint").alias("invoices"),
+    groups = per_customer.join(star.customers.select("customer_id", "customer"), "customer_id", "left").groupBy("customer").agg(
+        F.sum("invoices").cast("bigint").alias("invoices"),
         money_sum(F.col("revenue")).alias("revenue"),
     )
     return groups.withColumn("segment", tier("invoices", NAME_SEGMENTS))
@@ -377,7 +378,8 @@ def supplier_cost_increase(
     rate = Decimal(str(rate))
     brands = star.brands.where(F.lower(F.substring("brand", 1, 1)) == initial.lower()).select("brand_id", "brand")
     products = star.products.join(brands, "brand_id").select("product_id", "brand")
-    per_product = star.lines.join(products.select("product_id"), "product_id", "left_semi").groupBy("product_id").agg(
+    # Summed before the join: the lines of a best-selling product meet as one row per task.
+    per_product = star.lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("unit_cost").alias("sum_cost"),
         F.sum(F.col("unit_cost") * F.lit(rate)).alias("sum_raise"),

@@ -85,7 +85,10 @@ DAILY_PROFIT = _struct(
     ("profit", SUM_MONEY, True),
 )
 # Micro-batches already published by a stream, for exactly-once replays.
-STREAM_EPOCHS = _struct(("epoch", T.LongType(), False))
+# Micro-batches that line streams have published, each with its stream and the segment of lines it wrote.
+STREAM_EPOCHS = _struct(
+    ("epoch", T.LongType(), False), ("stream", T.StringType(), False), ("segment", T.StringType(), False)
+)
 # Invoice dates known to the streaming daily profit.
 INVOICE_DATES = _struct(("invoice_id", T.LongType(), False), ("sale_date", T.DateType(), False))
 

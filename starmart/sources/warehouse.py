@@ -7,7 +7,8 @@ no reader looks at; publishing appends one small manifest per version to the
 ``_versions`` log.  Readers take the newest version in the log, so they see
 either the whole change or none of it, and a stopped job leaves only an
 unreferenced staging folder behind.  Insert-only loads add a segment instead
-of rewriting a table.  One writer at a time is assumed.
+of rewriting a table.  A version is claimed before it is published; of two
+changes that started from the same version, the second fails.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,10 +40,13 @@ def workspace(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset, as
     in a local test session, a new local folder is taken and set for the
-    session, so that ``DataFrame.checkpoint`` works as well.
+    session, so that ``DataFrame.checkpoint`` works as well.  On a cluster
+    that would be a folder of one machine, so the setting is required there.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         folder = tempfile.mkdtemp(prefix="starmart-")
         try:
             spark.conf.set("spark.checkpoint.dir", folder)
@@ -52,6 +57,16 @@ def workspace(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+class ConcurrentChange(RuntimeError):
+    """Another change was published since this one began; nothing of this one was."""
+
+
+def _path(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path in it."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+
+
 @dataclass
 class Snapshot:
     """One published version: table name to its Parquet folders."""
@@ -109,11 +124,17 @@ class Transaction:
         self.tables[name] = [path]
         return self.table(name)
 
+    def discard(self, name: str | None = None) -> None:
+        """Delete this change's own staging folder, or the part ``name`` of it."""
+        system, path = _path(self.warehouse.spark, f"{self.folder}/{name}" if name else self.folder)
+        system.delete(path, True)
+
     def commit(self) -> Snapshot:
         """Publish every table of this transaction at once."""
         if self.committed:
             raise RuntimeError("transaction already committed")
         spark = self.warehouse.spark
+        self.warehouse._claim(self.version)
         now = _dt.datetime.now(_dt.timezone.utc).isoformat()
         rows = [(self.version, now, name, paths) for name, paths in sorted(self.tables.items())]
         spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
@@ -175,9 +196,26 @@ class Warehouse:
         tx.commit()
         return other
 
+    def _claims(self) -> list[int]:
+        system, path = _path(self.spark, f"{self.root}/_claims")
+        return [int(f.getPath().getName()) for f in system.listStatus(path)] if system.exists(path) else []
+
+    def _claim(self, version: int) -> None:
+        """Reserve ``version`` by creating a file that must not exist; fails if another change came first."""
+        system, path = _path(self.spark, f"{self.root}/_claims/{version}")
+        newest = self.current()
+        try:
+            if newest and newest.version >= version:
+                raise ConcurrentChange(f"version {newest.version} was published since this change began")
+            system.create(path, False).close()
+        except Py4JJavaError as error:
+            if "AlreadyExists" not in str(error.java_exception):
+                raise
+            raise ConcurrentChange(f"another change is publishing version {version}") from error
+
     def begin(self) -> Transaction:
         """Start a change on top of the newest version, in a fresh staging folder."""
         base = self.current()
-        version = (base.version if base else 0) + 1
+        version = max([base.version if base else 0, *self._claims()]) + 1  # a claim may be of a change that died
         folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         return Transaction(self, version, folder, dict(base.tables) if base else {})

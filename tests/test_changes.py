@@ -9,6 +9,7 @@ from golden import golden_star
 
 from starmart.operators import changes
 from starmart.operators.checks import validate_star
+from starmart.sources.warehouse import ConcurrentChange, Warehouse
 
 REQUEST_SCHEMA = (
     "request_id bigint, requested_at timestamp_ntz, action string, product_id bigint, quantity int, "
@@ -53,7 +54,7 @@ def test_guarded_delete_is_one_statement(spark):
 
 
 def test_audited_delete_nulls_line_products_and_next_gate_fails(spark):
-    result = changes.delete_products_audited(golden_star(spark), spark.createDataFrame([(12,)], "product_id bigint"))
+    result = changes.delete_products_audited(golden_star(spark), spark.createDataFrame([(12,)], "product_id bigint"), actor="tienda\\admin")
     log = result.outcome.collect()
     assert [(r.product_id, r.product, r.stock, r.status, r.actor) for r in log] == [(12, "Gift", None, "Eliminado", "tienda\\admin")]
     line4 = [r for r in result.star.lines.collect() if r.line_id == 4][0]
@@ -107,6 +108,30 @@ def test_key_changes_refuse_and_set_null(spark):
         changes.apply_key_changes(star, "customers", spark.createDataFrame([(1, None)], "old_key bigint, new_key bigint"), "customer_id")
 
 
+def test_key_changes_refuse_taken_and_repeated_keys(spark):
+    star = golden_star(spark)
+    for pairs in ([(1, 2)], [(1, 7), (1, 8)], [(1, 7), (2, 7)]):
+        with pytest.raises(changes.KeyChangeRefused):
+            changes.apply_key_changes(star, "brands", spark.createDataFrame(pairs, "old_key bigint, new_key bigint"), "brand_id")
+    swap = spark.createDataFrame([(1, 2), (2, 1)], "old_key bigint, new_key bigint")
+    swapped = changes.apply_key_changes(star, "brands", swap, "brand_id").star.brands
+    assert {(r.brand_id, r.brand) for r in swapped.collect()} == {(2, "Cobalto"), (1, "Vela"), (3, "Zenit")}
+
+
+def test_of_two_changes_from_one_version_the_second_fails(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    first, second = wh.begin(), wh.begin()
+    markets = golden_star(spark).markets
+    first.replace("markets", markets)
+    second.replace("markets", markets.limit(1))
+    first.commit()
+    with pytest.raises(ConcurrentChange):
+        second.commit()
+    assert wh.table("markets").count() == 3
+    wh._claim(wh.begin().version)  # a change that dies after its claim doesn't block later ones
+    wh.begin().commit()
+
+
 def _python_replay(products, sold, reqs):
     """Plain sequential replay used as the reference for the distributed one."""
     state = {pid: [True, stock, pid in sold] for pid, stock in products.items()}
@@ -187,7 +212,7 @@ def test_replay_matches_plain_python_with_a_hot_product(spark, seed):
 
 def test_publishing_appends_sales_and_rewrites_only_touched_segments(spark, scratch):
     from starmart.schema import ALL_TABLES
-    from starmart.sources.warehouse import Warehouse
+    from starmart.sources.warehouse import ConcurrentChange, Warehouse
 
     wh = Warehouse(spark, scratch)
     star = golden_star(spark)

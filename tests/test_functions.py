@@ -1,6 +1,7 @@
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.functions import (
     clean_date, clean_decimal, clean_integer, currency_text, pct, round_div, tier,
@@ -76,3 +77,10 @@ def test_windows1252_round_trip(spark):
     assert encoded == text.encode("cp1252")
     back = there.select(from_windows1252_latin1("v")).collect()[0][0]
     assert back == text
+
+
+def test_casts_refuse_a_trailing_line_break(spark):
+    row = spark.range(1).select(
+        clean_integer(F.lit("12\n")), clean_decimal(F.lit("1,5\n"), 18, 2), clean_date(F.lit("2016-01-01\n"))
+    ).first()
+    assert tuple(row) == (None, None, None)

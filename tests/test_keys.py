@@ -35,3 +35,15 @@ def test_insert_missing_never_updates(spark):
     existing = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
     rows = spark.createDataFrame([(2, "changed"), (3, "c")], "id int, name string")
     assert sorted(tuple(r) for r in insert_missing(existing, rows, "id").collect()) == [(3, "c")]
+
+
+def test_keys_and_sums_stay_gap_free_over_many_partitions_with_extra_columns(spark, scratch):
+    rows = spark.range(1_000_000).select(
+        F.xxhash64("id").alias("sort"), (F.col("id") % 7).alias("amount"), F.repeat(F.lit("x"), F.lit(20)).alias("extra")
+    )
+    numbered = number_rows(rows, [F.col("sort")], "key")
+    numbered.write.parquet(f"{scratch}/numbered")
+    keys = spark.read.parquet(f"{scratch}/numbered").agg(F.count_distinct("key"), F.min("key"), F.max("key")).first()
+    assert tuple(keys) == (1_000_000, 1, 1_000_000)
+    summed = running_sum(rows, [F.col("sort")], "amount", "so_far").agg(F.max("so_far")).first()[0]
+    assert summed == rows.agg(F.sum("amount")).first()[0]

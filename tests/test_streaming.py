@@ -100,3 +100,17 @@ def test_line_stream_crash_after_publishing_is_exactly_once(spark, scratch, monk
     land(spark, landing, "b", {}, {"line_id": "3"})
     run_sales_stream(spark, landing, wh, f"{scratch}/ckpt")
     assert sorted(r.line_id for r in wh.table("lines").collect()) == [1, 2, 3]
+
+
+def test_second_stream_and_batch_loaded_lines_are_neither_lost_nor_repeated(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    land(spark, f"{scratch}/one", "a", {}, {"line_id": "2"})
+    run_sales_stream(spark, f"{scratch}/one", wh, f"{scratch}/ckpt-1")
+    # Another stream starts again at batch 0, brings a stored line once more and a new one.
+    land(spark, f"{scratch}/two", "a", {}, {"line_id": "50"})
+    run_sales_stream(spark, f"{scratch}/two", wh, f"{scratch}/ckpt-2")
+    assert sorted(r.line_id for r in wh.table("lines").collect()) == [1, 2, 50]
+    # A stored line with another value stops it.
+    land(spark, f"{scratch}/three", "a", {"quantity": "9"})
+    with pytest.raises(Exception, match="two different rows"):
+        run_sales_stream(spark, f"{scratch}/three", wh, f"{scratch}/ckpt-3")
