@@ -92,5 +92,5 @@ def mix(
     more = (F.col("hash") < F.col("edge")) | F.coalesce(F.col("hash") == F.col("extra"), F.lit(False))
     return taken.select(
         F.col("id").alias(id_column), "size", F.col("source").alias(source), "source_size", "target",
-        (F.col("whole") + more.cast("bigint")).alias("times"),
+        F.least(F.col("whole") + more.cast("bigint"), F.lit(most)).alias("times"),
     )
