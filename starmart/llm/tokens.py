@@ -217,9 +217,10 @@ def with_token_counts(
         coder = encoder(tokenizer)
         for batch in slices(batches):
             texts = batch.column(1).cast(pa.string())
-            long = pc.fill_null(pc.greater(pc.utf8_length(texts), huge), False)
-            counts = np.diff(coder.encode(pc.if_else(long, None, texts))[1])
-            for i in np.flatnonzero(long.to_numpy(zero_copy_only=False)):
+            long = pc.fill_null(pc.greater(pc.utf8_length(texts), huge), False).to_numpy(zero_copy_only=False)
+            counts = np.zeros(len(texts), np.int64)
+            counts[~long] = np.diff(coder.encode(texts.filter(pa.array(~long)))[1])
+            for i in np.flatnonzero(long):
                 counts[i] = count_in_chunks(texts[i].as_py(), coder.spans)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["doc", "n"])
 

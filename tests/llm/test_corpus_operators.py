@@ -183,3 +183,12 @@ def test_classifiers_learn_from_labelled_texts(spark):
         assert len(result) == 402 and all(0 <= s <= 1 for s in result.values())
         none = score(table.select("doc_id", "text"), known.select("doc_id", label).limit(0))
         assert none.count() == 402
+
+
+def test_token_counts_of_many_short_and_some_long_texts(spark):
+    rnd = random.Random(3)
+    texts = [prose(rnd, 400 if i % 500 == 7 else 3) for i in range(4500)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    plain = Encoder(tokenizer_file()).ids
+    got = {r.doc_id: r.n_tokens for r in with_token_counts(rows, tokenizer_file(), huge=1000).collect()}
+    assert got == {i: len(plain(t)) for i, t in enumerate(texts)}
