@@ -20,8 +20,11 @@ from starmart.operators import changes as _changes
 from starmart.operators import checks as _checks
 from starmart.operators import clean as _clean
 from starmart.operators import load as _load
-from starmart.plans import refresh as _refresh
+from starmart.operators.rows import append_to_table
+from starmart.plans import documents as _d
+from starmart.plans import insights as _i
 from starmart.plans import orders as _o
+from starmart.plans import refresh as _refresh
 from starmart.plans import reports as _r
 from starmart.plans import staff as _s
 from starmart.schema import Star
@@ -341,11 +344,64 @@ def apply_key_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_product_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and documents per product from the distinct invoice documents."""
-    from starmart.plans.documents import document_product_demand as demand
-
     products = _clean.type_products(read_input(spark, source_dir, "raw_products"))
-    return demand(read_input(spark, source_dir, "invoice_docs"), products)
+    return _d.document_product_demand(read_input(spark, source_dir, "invoice_docs"), products)
 
 
 region_group_revenue = _on_tables(_o.region_group_revenue, "order_headers", "territories")
 shipping_delays = _report(_r.shipping_delays)
+customer_retention = _report(_i.customer_retention)
+products_bought_together = _report(_i.products_bought_together)
+stock_cover = _report(_i.stock_cover)
+forecast_daily_invoices = _report(_i.forecast_daily_invoices)
+
+
+def reconcile_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Differences between the units of the sale documents and of the loaded sale lines."""
+    return _d.reconcile_documents(read_input(spark, source_dir, "sale_documents"), load_lines(spark, source_dir))
+
+
+def load_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every key of the input folder that would make the load fail."""
+    sales, products = _raw(spark, source_dir)
+    return _load.load_conflicts(_clean.clean_sales(sales), products)
+
+
+def rejected_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the sales rows that give no sale line to a quarantine table; returns their line fields and problems."""
+    path = f"{workspace(spark)}/starmart/quarantine-{uuid.uuid4().hex[:12]}"
+    _clean.rejected_sales_rows(read_input(spark, source_dir, "raw_sales")).write.parquet(path)
+    fields = ("line_id", "invoice_id", "ship_date", "product_id", "quantity", "unit_price", "unit_cost", "problems")
+    return spark.read.parquet(path).select(*fields)
+
+
+def store_sales_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every sale line with its invoice's and brand's keys, ordered by date and invoice; returns the stored table."""
+    path = f"{workspace(spark)}/starmart/sales-by-date-{uuid.uuid4().hex[:12]}"
+    return write_clustered(_i.wide_sales(published_star(spark, source_dir)), path, ["sale_date", "invoice_id"])
+
+
+def append_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the product list to the loaded products, which keep their rows; returns the whole table."""
+    wh = new_warehouse(spark, "append-rows")
+    _load.load_tables(wh, *_raw(spark, source_dir), ("products",))
+    items = read_input(spark, source_dir, "product_list")
+    append_to_table(wh, "products", items.select("product_id", F.col("name").alias("product")))
+    return wh.table("products")
+
+
+def delete_dead_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete the products without sales and stock, logged with the current time and user; returns the log rows."""
+    wh = _branch(spark, source_dir, "dead-products")
+    result = _changes.delete_dead_products(wh.star())
+    _changes.publish_changes(wh, result)
+    return result.outcome
+
+
+def register_campaign_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply a campaign's sell requests to its opening stock, as ``register_sales`` does."""
+    wh = new_warehouse(spark, "campaign")
+    append_to_table(wh, "products", read_input(spark, source_dir, "campaign_stock"))
+    result = _changes.register_sales(wh.star(), read_input(spark, source_dir, "campaign_requests"))
+    _changes.publish_changes(wh, result)
+    return result.outcome

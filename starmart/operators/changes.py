@@ -184,6 +184,13 @@ def retire_products(
     return guarded._replace(outcome=outcome)
 
 
+def delete_dead_products(star: Star, actor: str | None = None, at: _dt.datetime | None = None) -> ChangeResult:
+    """Delete and log the products that no sale line names and that have no stock."""
+    sold = star.lines.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    empty = star.products.where(F.coalesce("stock", F.lit(0)) <= 0).select("product_id")
+    return delete_products_audited(star, empty.join(sold, "product_id", "left_anti"), actor, at)
+
+
 # --- stock ---------------------------------------------------------------------------
 
 def adjust_stock(products: DataFrame, sold: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ _AT = "TIMESTAMP '2018-01-01 00:00:00'"
 _ACTOR = "'tienda\\admin'"
 _NOTE = "'Eliminación bloqueada: el producto tiene ' || CAST(p.stock AS VARCHAR) || ' unidades en stock'"
 
-REGISTER_SALES_SQL = STAR_CTES + """,
-sells AS (SELECT request_id, requested_at, product_id, quantity FROM product_requests WHERE action = 'SELL'),
+_REPLAY = """,
+sells AS (SELECT request_id, requested_at, product_id, quantity FROM {requests} WHERE action = 'SELL'),
 ordered AS (
   SELECT s.*, row_number() OVER (PARTITION BY s.product_id ORDER BY s.requested_at, s.request_id) AS k
   FROM sells s WHERE s.product_id IN (SELECT product_id FROM products)
@@ -36,6 +36,8 @@ walk AS (
 SELECT s.request_id, s.product_id, coalesce(w.ok, false) AS accepted, CAST(w.s AS INTEGER) AS stock_after
 FROM sells s LEFT JOIN walk w ON w.request_id = s.request_id
 """
+REGISTER_SALES_SQL = STAR_CTES + _REPLAY.format(requests="product_requests")
+REGISTER_CAMPAIGN_SALES_SQL = "WITH products AS (SELECT * FROM campaign_stock)" + _REPLAY.format(requests="campaign_requests")
 
 _TARGETS = """
 targets AS (

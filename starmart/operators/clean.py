@@ -7,7 +7,7 @@ reads only the fields it needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.casts import clean_date, clean_decimal, clean_integer, clean_text
@@ -26,6 +26,19 @@ def normalize_values(c, aliases: dict[str, str]):
     return text if expr is None else expr.otherwise(text)
 
 
+def _line_fields() -> dict[str, Column]:
+    """The typed fields of a sale line; a row lacking any of them gives no line."""
+    return {
+        "line_id": clean_integer("line_id"),
+        "invoice_id": clean_integer("invoice_id"),
+        "ship_date": clean_date("ship_date"),
+        "product_id": clean_integer("product_id"),
+        "quantity": clean_integer("quantity", "int"),
+        "unit_price": clean_decimal("unit_price", 18, 2),
+        "unit_cost": clean_decimal("unit_cost", 18, 2),
+    }
+
+
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Type the 21 text fields of the sales export into 20 columns.
 
@@ -34,12 +47,13 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     one space and last name, NULL when either is missing.
     """
     first, last = clean_text("seller_first_name"), clean_text("seller_last_name")
+    line = _line_fields()
     return raw.where(clean_text("line_id").isNotNull()).select(
-        clean_integer("line_id").alias("line_id"),
-        clean_integer("invoice_id").alias("invoice_id"),
+        line["line_id"].alias("line_id"),
+        line["invoice_id"].alias("invoice_id"),
         clean_date("sale_date").alias("sale_date"),
-        clean_date("ship_date").alias("ship_date"),
-        clean_integer("product_id").alias("product_id"),
+        line["ship_date"].alias("ship_date"),
+        line["product_id"].alias("product_id"),
         clean_text("product").alias("product"),
         clean_text("brand").alias("brand"),
         clean_text("hub").alias("hub"),
@@ -52,12 +66,21 @@ def clean_sales(raw: DataFrame) -> DataFrame:
         clean_integer("customer_id").alias("customer_id"),
         clean_text("customer").alias("customer"),
         clean_text("country").alias("country"),
-        clean_integer("quantity", "int").alias("quantity"),
-        clean_decimal("unit_price", 18, 2).alias("unit_price"),
-        clean_decimal("unit_cost", 18, 2).alias("unit_cost"),
+        line["quantity"].alias("quantity"),
+        line["unit_price"].alias("unit_price"),
+        line["unit_cost"].alias("unit_cost"),
     )
 
 
+def rejected_sales_rows(raw: DataFrame) -> DataFrame:
+    """The sales rows that give no sale line, as received, with the fields at fault in ``problems``.
+
+    A field is at fault if it is missing or unreadable.  Repeated rows stay repeated.
+    """
+    at_fault = F.array_compact(F.array(*[F.when(value.isNull(), name) for name, value in _line_fields().items()]))
+    return raw.withColumn("problems", at_fault).where(F.size("problems") > 0)
+
+
 def type_products(raw: DataFrame) -> DataFrame:
     """Type the product file; rows without an integer product id are junk and dropped."""
     typed = raw.select(

@@ -85,14 +85,20 @@ def market_candidates(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("market").isNotNull()).select("market").distinct().withColumn("_copies", F.lit(1))
 
 
+def _customer_rows(clean: DataFrame) -> DataFrame:
+    return clean.dropna(subset=["customer_id", "customer"]).select("customer_id", "customer", "country")
+
+
 def customer_candidates(clean: DataFrame) -> DataFrame:
-    rows = clean.where(F.col("customer_id").isNotNull() & F.col("customer").isNotNull())
-    return _copies(rows.select("customer_id", "customer", "country"), ["customer_id"], "many")
+    return _copies(_customer_rows(clean), ["customer_id"], "many")
+
+
+def _brand_rows(clean: DataFrame) -> DataFrame:
+    return clean.dropna(subset=["brand", "latitude", "longitude"]).select("brand", "hub", "latitude", "longitude")
 
 
 def brand_candidates(clean: DataFrame) -> DataFrame:
-    rows = clean.where(F.col("brand").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    return _copies(rows.select("brand", "hub", "latitude", "longitude"), ["brand"], "many")
+    return _copies(_brand_rows(clean), ["brand"], "many")
 
 
 def product_candidates(raw_products: DataFrame) -> DataFrame:
@@ -110,24 +116,24 @@ def _with_market_key(clean: DataFrame, markets: DataFrame, market_rows: int | No
     return clean.join(names, "market")
 
 
+def _seller_rows(clean: DataFrame) -> DataFrame:
+    return clean.dropna(subset=["seller_id", "seller", "birth_date", "market"]).select("seller_id", "seller", "birth_date", "market")
+
+
 def seller_candidates(clean: DataFrame, markets: DataFrame, market_rows: int | None = None) -> DataFrame:
-    rows = clean.where(
-        F.col("seller_id").isNotNull() & F.col("seller").isNotNull() & F.col("birth_date").isNotNull()
-    )
-    tuples = _with_market_key(rows, markets, market_rows).select(
+    tuples = _with_market_key(_seller_rows(clean), markets, market_rows).select(
         "seller_id", "seller", "birth_date", F.col("market_id").alias("home_market_id")
     )
     return _copies(tuples, ["seller_id"], "many")
 
 
+def _invoice_rows(clean: DataFrame) -> DataFrame:
+    fields = ["invoice_id", "sale_date", "seller_id", "customer_id", "market"]
+    return clean.dropna(subset=fields).select(*fields)
+
+
 def invoice_candidates(clean: DataFrame, markets: DataFrame, market_rows: int | None = None) -> DataFrame:
-    rows = clean.where(
-        F.col("invoice_id").isNotNull()
-        & F.col("sale_date").isNotNull()
-        & F.col("seller_id").isNotNull()
-        & F.col("customer_id").isNotNull()
-    )
-    tuples = _with_market_key(rows, markets, market_rows).select(
+    tuples = _with_market_key(_invoice_rows(clean), markets, market_rows).select(
         "invoice_id", "sale_date", "seller_id", "customer_id", "market_id"
     )
     return _copies(tuples, ["invoice_id"], "many")
@@ -136,9 +142,32 @@ def invoice_candidates(clean: DataFrame, markets: DataFrame, market_rows: int |
 LINE_FIELDS = ("line_id", "ship_date", "invoice_id", "product_id", "quantity", "unit_price", "unit_cost")
 
 
+def _line_rows(clean: DataFrame) -> DataFrame:
+    return clean.dropna(subset=list(LINE_FIELDS)).select(*LINE_FIELDS)
+
+
 def line_candidates(clean: DataFrame) -> DataFrame:
-    complete = clean.dropna(how="any", subset=list(LINE_FIELDS))
-    return _copies(complete.select(*LINE_FIELDS), ["line_id"], "one")
+    return _copies(_line_rows(clean), ["line_id"], "one")
+
+
+def load_conflicts(clean: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Every key that would make the load fail, with the number of its different rows.
+
+    A product file may hold each product once, so there all rows of an id
+    count.  Rows are deduplicated before they are counted per key, so a key
+    that repeats one row very often costs no more than others.
+    """
+    tables = {
+        "customers": _customer_rows(clean), "brands": _brand_rows(clean), "sellers": _seller_rows(clean),
+        "invoices": _invoice_rows(clean), "lines": _line_rows(clean),
+    }
+    keyed = [(name, rows.distinct()) for name, rows in tables.items()] + [("products", type_products(raw_products))]
+    found = [
+        rows.groupBy(F.col(rows.columns[0]).cast("string").alias("key_value")).agg(F.count(F.lit(1)).alias("versions"))
+        .where("versions > 1").select(F.lit(name).alias("table_name"), "key_value", "versions")
+        for name, rows in keyed
+    ]
+    return reduce(DataFrame.union, found)
 
 
 def _number_new(new: DataFrame, existing: DataFrame, key: str, order: list[Column]) -> DataFrame:

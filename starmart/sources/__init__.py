@@ -7,6 +7,7 @@ from starmart.sources.files import (
     read_products_csv,
     read_sales_csv,
     read_table_csv,
+    read_typed_table_csv,
 )
 from starmart.sources.warehouse import Warehouse, workspace
 
@@ -18,5 +19,6 @@ __all__ = [
     "read_products_csv",
     "read_sales_csv",
     "read_table_csv",
+    "read_typed_table_csv",
     "workspace",
 ]
