@@ -72,6 +72,12 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def complete_lines(raw: DataFrame, *others: str) -> DataFrame:
+    """The typed line fields of the rows that have all of them, after the columns ``others``."""
+    fields = _line_fields()
+    return raw.select(*others, *[c.alias(name) for name, c in fields.items()]).dropna(subset=list(fields))
+
+
 def rejected_sales_rows(raw: DataFrame) -> DataFrame:
     """The sales rows that give no sale line, as received, with the fields at fault in ``problems``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starmart.plans.star_sql import CLEAN_SALES_SQL, STAR_CTES, sql_pct
+from starmart.plans.star_sql import STAR_CTES, _date, _dec, _int, sql_pct
 
 CUSTOMER_RETENTION_SQL = STAR_CTES + f""",
 firsts AS (SELECT customer_id, date_trunc('month', min(sale_date)) AS cohort FROM invoices GROUP BY customer_id),
@@ -72,11 +72,27 @@ versions AS (
 SELECT table_name, key_value, count(*) AS versions FROM versions GROUP BY 1, 2 HAVING count(*) > 1
 """
 
-_FIELDS = ("line_id", "invoice_id", "ship_date", "product_id", "quantity", "unit_price", "unit_cost")
-# Blank line ids are NULL here instead of dropping the row.
-_READ = CLEAN_SALES_SQL[: CLEAN_SALES_SQL.rindex("WHERE")].replace("SELECT\n", "SELECT raw_sales AS received,\n", 1)
+_LINE_FIELDS = {
+    "line_id": _int("line_id"), "invoice_id": _int("invoice_id"), "ship_date": _date("ship_date"),
+    "product_id": _int("product_id"), "quantity": _int("quantity", "INTEGER"),
+    "unit_price": _dec("unit_price", 18, 2), "unit_cost": _dec("unit_cost", 18, 2),
+}
 REJECTED_SALES_ROWS_SQL = f"""
-SELECT {', '.join(f'received.{f} AS {f}' for f in _FIELDS)},
-       list_filter([{', '.join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in _FIELDS)}], lambda x: x IS NOT NULL) AS problems
-FROM ({_READ}) WHERE {' OR '.join(f'{f} IS NULL' for f in _FIELDS)}
+SELECT * FROM (
+  SELECT {', '.join(_LINE_FIELDS)}, list_filter(
+    [{', '.join(f"CASE WHEN ({c}) IS NULL THEN '{name}' END" for name, c in _LINE_FIELDS.items())}], lambda x: x IS NOT NULL
+  ) AS problems FROM raw_sales
+) WHERE len(problems) > 0
+"""
+
+# Lines as deliveries bring them, up to the first delivery that contradicts an earlier line.
+DELIVERED_LINES_SQL = f"""
+WITH typed AS (SELECT delivered_on, {', '.join(f'{c} AS {name}' for name, c in _LINE_FIELDS.items())} FROM line_deliveries),
+versions AS (
+  SELECT {', '.join(_LINE_FIELDS)}, min(delivered_on) AS first_delivered FROM typed
+  WHERE {' AND '.join(f'typed.{name} IS NOT NULL' for name in _LINE_FIELDS)} GROUP BY ALL
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY first_delivered) AS version FROM versions)
+SELECT line_id, ship_date, invoice_id, product_id, quantity, unit_price, unit_cost, first_delivered FROM numbered
+WHERE first_delivered < coalesce((SELECT min(first_delivered) FROM numbered WHERE version > 1), DATE '9999-12-31')
 """

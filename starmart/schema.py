@@ -57,6 +57,8 @@ LINES = _struct(
     ("unit_price", MONEY, False),
     ("unit_cost", MONEY, False),
 )
+# Sale lines of daily deliveries, each with the first delivery that held it.
+DELIVERED_LINES = T.StructType([*LINES.fields, T.StructField("first_delivered", T.DateType(), False)])
 AUDIT = _struct(
     ("audit_id", T.LongType(), False),
     ("logged_at", T.TimestampNTZType(), False),
@@ -84,7 +86,6 @@ DAILY_PROFIT = _struct(
     ("cost", SUM_MONEY, True),
     ("profit", SUM_MONEY, True),
 )
-# Micro-batches already published by a stream, for exactly-once replays.
 # Micro-batches that line streams have published, each with its stream and the segment of lines it wrote.
 STREAM_EPOCHS = _struct(
     ("epoch", T.LongType(), False), ("stream", T.StringType(), False), ("segment", T.StringType(), False)
@@ -109,6 +110,7 @@ WAREHOUSE_TABLES: dict[str, tuple[T.StructType, str]] = {
     "daily_profit": (DAILY_PROFIT, "sale_date"),
     "invoice_dates": (INVOICE_DATES, "invoice_id"),
     "stream_epochs": (STREAM_EPOCHS, "epoch"),
+    "delivered_lines": (DELIVERED_LINES, "line_id"),
 }
 
 # Declared text lengths, checked by the column-violation report.

@@ -1,5 +1,8 @@
-"""Structured Streaming jobs: the sale-line load and daily profit kept current."""
+"""Structured Streaming jobs: the sale-line load, daily profit kept current, daily deliveries of lines."""
 
+from starmart.streaming.deliveries import run_delivery_stream, store_deliveries
 from starmart.streaming.sales import LineSink, NewLineSink, line_updates, run_sales_stream, sales_stream
 
-__all__ = ["LineSink", "NewLineSink", "line_updates", "run_sales_stream", "sales_stream"]
+__all__ = [
+    "LineSink", "NewLineSink", "line_updates", "run_delivery_stream", "run_sales_stream", "sales_stream", "store_deliveries",
+]

@@ -9,7 +9,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = (
-    "raw_sales", "raw_products", "invoice_docs", "product_requests", "sale_documents", "campaign_requests", "campaign_stock", "order_headers", "order_details",
+    "raw_sales", "raw_products", "invoice_docs", "product_requests", "sale_documents", "campaign_requests", "campaign_stock",
+    "line_deliveries", "order_headers", "order_details",
     "product_list", "inventory", "people", "employees", "departments", "territories",
 )
 
