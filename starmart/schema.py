@@ -90,8 +90,11 @@ DAILY_PROFIT = _struct(
 STREAM_EPOCHS = _struct(
     ("epoch", T.LongType(), False), ("stream", T.StringType(), False), ("segment", T.StringType(), False)
 )
-# Invoice dates known to the streaming daily profit.
-INVOICE_DATES = _struct(("invoice_id", T.LongType(), False), ("sale_date", T.DateType(), False))
+# Invoices known to the streaming daily profit; an invoice with two different headers stops it.
+INVOICE_HEADERS = _struct(
+    ("invoice_id", T.LongType(), False), ("sale_date", T.DateType(), False), ("seller_id", T.LongType(), False),
+    ("customer_id", T.LongType(), False), ("market", T.StringType(), False),
+)
 
 # The seven tables a load builds, in load order, with their primary keys.
 STAR_TABLES: dict[str, tuple[T.StructType, str]] = {
@@ -108,7 +111,8 @@ ALL_TABLES: dict[str, tuple[T.StructType, str]] = {**STAR_TABLES, "audit": (AUDI
 WAREHOUSE_TABLES: dict[str, tuple[T.StructType, str]] = {
     **ALL_TABLES,
     "daily_profit": (DAILY_PROFIT, "sale_date"),
-    "invoice_dates": (INVOICE_DATES, "invoice_id"),
+    "invoice_headers": (INVOICE_HEADERS, "invoice_id"),
+    "waiting_lines": (LINES, "line_id"),
     "stream_epochs": (STREAM_EPOCHS, "epoch"),
     "delivered_lines": (DELIVERED_LINES, "line_id"),
 }

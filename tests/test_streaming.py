@@ -114,3 +114,22 @@ def test_second_stream_and_batch_loaded_lines_are_neither_lost_nor_repeated(spar
     land(spark, f"{scratch}/three", "a", {"quantity": "9"})
     with pytest.raises(Exception, match="two different rows"):
         run_sales_stream(spark, f"{scratch}/three", wh, f"{scratch}/ckpt-3")
+
+
+def test_daily_profit_counts_lines_once_their_invoice_arrives(spark, scratch):
+    landing, wh = f"{scratch}/landing", Warehouse(spark, f"{scratch}/wh")
+
+    def revenue():
+        return [str(r.revenue) for r in wh.table("daily_profit").collect()]
+
+    land(spark, landing, "a", {"sale_date": None})
+    run_sales_stream(spark, landing, wh, f"{scratch}/ckpt", daily=True)
+    assert revenue() == [] and wh.table("waiting_lines").count() == 1
+    land(spark, landing, "b", {"line_id": "2"})
+    run_sales_stream(spark, landing, wh, f"{scratch}/ckpt", daily=True)
+    assert revenue() == ["40.00"] and wh.table("waiting_lines").count() == 0
+    # The same invoice with another seller contradicts the stored one.
+    land(spark, landing, "c", {"line_id": "3", "seller_id": "99"})
+    with pytest.raises(Exception, match="two different headers"):
+        run_sales_stream(spark, landing, wh, f"{scratch}/ckpt", daily=True)
+    assert revenue() == ["40.00"]
