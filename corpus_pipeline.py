@@ -13,14 +13,15 @@ from starmart.llm import jobs
 from starmart.llm.contamination import contaminated
 from starmart.llm.mixing import mix
 from starmart.llm.simhash import one_per_group
-from starmart.llm.storage import stored
+from starmart.llm.storage import numbered, stored
 from starmart.llm.toxicity import toxicity_scores
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents that are toxic, as the labels mark it."""
-    scores = toxicity_scores(docs, jobs.read(spark, folder, "labels"))
-    return _without(docs, scores.where(F.col("score") >= jobs.TOXIC))
+    rows = numbered(docs)
+    scores = toxicity_scores(rows.select("place", "doc.doc_id", "doc.text"), jobs.read(spark, folder, "labels"), keep=("place",))
+    return _without(rows, scores.where(F.col("score") >= jobs.TOXIC))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents that give away an item of the benchmark."""
-    return _without(docs, contaminated(docs, jobs.read(spark, folder, "benchmark")))
+    rows = numbered(docs)
+    return _without(rows, contaminated(rows, jobs.read(spark, folder, "benchmark"), "place", "doc.text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,10 +56,10 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but those whose id is among the rejected; documents without an id stay only if none such is rejected."""
-    ids = stored(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of numbered ``rows`` but the rejected ones; others stay, even if they share an id with one of those."""
+    places = stored(rejected.select("place").distinct(), "rejected")
+    return rows.join(places, "place", "left_anti").select("doc.*")
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.sources.warehouse import workspace
 
@@ -23,3 +24,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored as (``doc``, ``place``): ``place`` tells rows apart even if their ids are equal or missing."""
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place")), "documents")

@@ -128,8 +128,9 @@ def toxicity_scores(
     label: str = "toxic",
     exceptions: tuple[str, ...] = (),
     most: int = TRAINING_ROWS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(id, ``score``) of every document: the chance that it is toxic, as the ``labels`` (id, label) mark it.
+    """(id, ``keep``, ``score``) of every document: the chance that it is toxic, as the ``labels`` (id, label) mark it.
 
     NULL and empty texts hold no entry and get the lowest score.  Without any
     labels no document is held toxic.
@@ -137,15 +138,17 @@ def toxicity_scores(
     known = training_labels(labels, label, id_column, most)
     texts = docs.join(F.broadcast(known), F.col(id_column) == F.col("labelled")).select(F.col(text).alias("text"), "label")
     lexicon = learn_lexicon(texts)
-    kind = docs.schema[id_column].dataType.simpleString()
+    names = ["id", *keep]
+    kinds = ", ".join(f"{n} {docs.schema[c].dataType.simpleString()}" for n, c in zip(names, [id_column, *keep]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = automaton(lexicon, exceptions)
         for batch in batches:
-            scores = [density(t, found) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["id", "score"])
+            *kept, texts = batch.columns
+            scores = [density(t, found) for t in texts.to_pylist()]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(scores, pa.float64())], [*names, "score"])
 
-    scored = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).mapInArrow(rows, f"id {kind}, score double")
+    scored = docs.select(F.col(id_column).alias("id"), *keep, F.col(text).alias("text")).mapInArrow(rows, f"{kinds}, score double")
     scored = stored(scored, "toxicity")
     curve = isotonic(scored.join(F.broadcast(known), F.col("id") == F.col("labelled")), unlabelled=0.0)
     return calibrated(scored, curve).withColumnRenamed("id", id_column)

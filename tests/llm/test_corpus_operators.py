@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import hmm
 from starmart.llm.contamination import contaminated
 from starmart.llm.jobs import tokenizer_file
@@ -192,3 +193,20 @@ def test_token_counts_of_many_short_and_some_long_texts(spark):
     plain = Encoder(tokenizer_file()).ids
     got = {r.doc_id: r.n_tokens for r in with_token_counts(rows, tokenizer_file(), huge=1000).collect()}
     assert got == {i: len(plain(t)) for i, t in enumerate(texts)}
+
+
+def test_clean_documents_stay_when_one_of_the_same_id_is_rejected(spark, scratch):
+    """Texts, insults and the benchmark item are made up."""
+    rnd = random.Random(6)
+    item = prose(rnd, 20)
+    labelled = [(i, prose(rnd, 40) + " blorkhead" * (i % 2), "a") for i in range(100)]
+    clean = [(i, prose(rnd, 40), "a") for i in (None, None, None, 500, 500)]
+    toxic = [(i, prose(rnd, 40) + " blorkhead", "a") for i in (None, 500)]
+    leaks = [(i, prose(rnd, 10) + " " + item, "a") for i in (None, 500)]
+    spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, spark.createDataFrame(labelled + clean + toxic, DOCS), scratch)
+    assert {r.text for r in kept.collect()} == {t for _, t, _ in labelled[::2] + clean}
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(clean + leaks, DOCS), scratch)
+    assert {r.text for r in kept.collect()} == {t for _, t, _ in clean}
+    assert kept.columns == ["doc_id", "text", "source"]
