@@ -37,9 +37,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of the sources takes it."""
-    times = mix(docs).select(F.col("doc_id").alias("taken_id"), "times").where("times > 0").groupBy("taken_id").agg(F.max("times").alias("times"))
-    taken = docs.join(times, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "times"))).select(*docs.columns)
+    rows = numbered(docs)
+    mixed = mix(rows.select("place", "doc.doc_id", "doc.text", "doc.source"), keep=("place",))
+    taken = rows.join(mixed.where("times > 0").select("place", "times"), "place")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "times"))).select("doc.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

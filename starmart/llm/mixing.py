@@ -9,7 +9,7 @@ from starmart.llm.storage import stored
 from starmart.operators.load import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
-_LEVELS, _BITS = 3, 16  # thresholds are refined to 48 bits of the hash
+_LEVELS, _BITS = 3, 16  # thresholds are refined to 48 bits of a hash
 
 
 def word_count(text: Column | str) -> Column:
@@ -41,6 +41,35 @@ def share_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most
     return levels.withColumn("target", F.least(bound, F.coalesce(common * F.col("weight"), bound))).drop("level", "weight")
 
 
+def _hash(*columns: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*columns), 64 - _LEVELS * _BITS)
+
+
+def _edges(sized: DataFrame, rests: DataFrame) -> DataFrame:
+    """(``of``, ``edge``, ``rest``): the hash below which all rows of a source fit into its ``rest``, and what they leave of it."""
+    edges = rests.select("of", F.lit(0).cast("bigint").alias("edge"), "rest")
+    for level in range(1, _LEVELS + 1):
+        shift = (_LEVELS - level) * _BITS
+        bucket = F.shiftrightunsigned("hash", shift)
+        inside = F.shiftrightunsigned("hash", shift + _BITS) == F.col("edge")  # the bucket that is cut
+        found = sized.join(broadcast_if_small(edges), F.col("source").eqNullSafe(F.col("of")) & inside)
+        sums = found.groupBy("of", "rest", bucket.alias("bucket")).agg(F.sum("size").alias("sum"))
+        upto = Window.partitionBy("of").orderBy("bucket")  # at most 2 ** _BITS rows per source
+        reached = F.coalesce(F.sum("sum").over(upto.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        passed = sums.withColumn("reached", reached).where("reached <= rest")
+        last = passed.groupBy("of").agg(
+            F.max_by(F.struct(F.col("bucket").alias("edge"), (F.col("rest") - F.col("reached")).alias("rest")), "bucket").alias("last")
+        )
+        edges = stored(last.select("of", "last.edge", "last.rest"), "edges")
+    return edges
+
+
+def _beside(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Columns of both for each source ``of`` of ``left``."""
+    right = right.withColumnRenamed("of", "same")
+    return left.join(right, F.col("of").eqNullSafe(F.col("same")), "left").drop("same")
+
+
 def mix(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -48,49 +77,42 @@ def mix(
     source: str = "source",
     weights: tuple[float, ...] = (1, 2, 3),
     most: int = 3,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """How often the mix takes each document: (id, ``size``, ``source``, ``source_size``, ``target``, ``times``).
+    """How often the mix takes each row: (id, ``keep``, ``size``, ``source``, ``source_size``, ``target``, ``times``).
 
     A source whose target is ``k`` times its size and a rest gives every
-    document ``k`` times, and once more those whose id hashes below a
+    document ``k`` times, and once more those whose id and text hash below a
     threshold chosen so that their sizes come near the rest.  The threshold is
     found on histograms: sizes are summed by source and hash bucket, and only
     the bucket in which the sum reaches the rest is cut into finer ones.
-    The same documents always give the same mix.  Rows with equal ids are
-    taken alike; NULL and empty texts have size 0 and change nothing.
+    Rows equal in id and text share a hash; if the threshold falls on them, a
+    second one on a hash of their row numbers takes as many as fit.
+    The same documents always give the same mix.  NULL and empty texts have
+    size 0 and change nothing.
     """
     sized = docs.select(
-        F.col(id_column).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.col(id_column)), 64 - _LEVELS * _BITS).alias("hash"),
+        F.col(id_column).alias("id"), *keep, F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+        _hash(id_column, text).alias("hash"), F.monotonically_increasing_id().alias("row"),
     )
     sized = stored(sized, "sizes")
     totals = stored(share_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most), "targets")
     whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    edges = totals.select(
-        F.col("source").alias("of"), "source_size", "target", whole.alias("whole"), F.lit(0).cast("bigint").alias("edge"),
-        (F.col("target") - whole * F.col("source_size")).alias("rest"),
-    )
-    for level in range(1, _LEVELS + 1):
-        shift = (_LEVELS - level) * _BITS
-        bucket = F.shiftrightunsigned("hash", shift)
-        inside = F.shiftrightunsigned("hash", shift + _BITS) == F.col("edge")  # the bucket that is cut
-        found = sized.join(broadcast_if_small(edges), F.col("source").eqNullSafe(F.col("of")) & inside)
-        sums = found.groupBy("of", "source_size", "target", "whole", "rest", bucket.alias("bucket")).agg(F.sum("size").alias("sum"))
-        upto = Window.partitionBy("of").orderBy("bucket")  # at most 2 ** _BITS rows per source
-        reached = F.coalesce(F.sum("sum").over(upto.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        passed = sums.withColumn("reached", reached).where("reached <= rest")
-        last = passed.groupBy("of", "source_size", "target", "whole").agg(
-            F.max_by(F.struct("bucket", (F.col("rest") - F.col("reached")).alias("rest")), "bucket").alias("last")
-        )
-        edges = stored(last.select("of", "source_size", "target", "whole", F.col("last.bucket").alias("edge"), "last.rest"), "edges")
-    # Below the last edge all documents are taken; of the others the one that fits the rest best, if any brings it nearer.
-    left = sized.join(broadcast_if_small(edges), F.col("source").eqNullSafe(F.col("of")) & (F.col("hash") >= F.col("edge")))
+    totals = totals.select(F.col("source").alias("of"), "source_size", "target", whole.alias("whole"))
+    edges = _edges(sized, totals.select("of", (F.col("target") - F.col("whole") * F.col("source_size")).alias("rest")))
+    at_edge = F.col("source").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("edge"))
+    equal = stored(sized.join(broadcast_if_small(edges), at_edge).select("source", "size", _hash("row").alias("hash")), "equal")
+    within = _edges(equal, edges).withColumnRenamed("edge", "row_edge")
+    ends = stored(_beside(_beside(totals, edges.drop("rest")), within), "edges")
+    # Below the edges all documents are taken; of the others the one that fits the rest best, if any brings it nearer.
+    below = (F.col("hash") < F.col("edge")) | (F.col("hash") == F.col("edge")) & (_hash("row") < F.col("row_edge"))
+    left = sized.join(broadcast_if_small(ends), F.col("source").eqNullSafe(F.col("of")) & ~below)
     off = F.abs(F.col("size") - F.col("rest"))
-    fits = left.where(off < F.col("rest")).groupBy("of").agg(F.min_by("hash", F.struct(off, "hash")).alias("extra"))
-    ends = stored(edges.join(fits.withColumnRenamed("of", "fit"), F.col("of").eqNullSafe(F.col("fit")), "left"), "edges")
+    fits = left.where(off < F.col("rest")).groupBy("of").agg(F.min_by("row", F.struct(off, "hash", "row")).alias("extra"))
+    ends = stored(_beside(ends, fits), "edges")
     taken = sized.join(broadcast_if_small(ends), F.col("source").eqNullSafe(F.col("of")))
-    more = (F.col("hash") < F.col("edge")) | F.coalesce(F.col("hash") == F.col("extra"), F.lit(False))
+    more = below | F.coalesce(F.col("row") == F.col("extra"), F.lit(False))
     return taken.select(
-        F.col("id").alias(id_column), "size", F.col("source").alias(source), "source_size", "target",
+        F.col("id").alias(id_column), *keep, "size", F.col("source").alias(source), "source_size", "target",
         F.least(F.col("whole") + more.cast("bigint"), F.lit(most)).alias("times"),
     )

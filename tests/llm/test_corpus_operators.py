@@ -210,3 +210,24 @@ def test_clean_documents_stay_when_one_of_the_same_id_is_rejected(spark, scratch
     kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(clean + leaks, DOCS), scratch)
     assert {r.text for r in kept.collect()} == {t for _, t, _ in clean}
     assert kept.columns == ["doc_id", "text", "source"]
+
+
+def test_mix_splits_rows_with_equal_or_missing_ids(spark):
+    rnd = random.Random(8)
+    rows = [(None, prose(rnd, 10), "a") for _ in range(300)] + [(None, "the same ten words in each of these many rows", "b")] * 300
+    rows += [(i, prose(rnd, 10), "c") for i in range(300)]
+    table = spark.createDataFrame(rows, DOCS).repartition(5)
+    taken, target = collections.Counter(), {}
+    for r in mix(table).collect():
+        taken[r.source] += r["size"] * r.times
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 5 for s in "abc")
+    got = [collections.Counter(corpus_pipeline.mix_sources(spark, t, "").collect()) for t in (table, table.repartition(3))]
+    assert got[0] == got[1]
+
+
+def test_rows_of_different_sources_with_one_id_are_mixed_apart(spark):
+    rnd = random.Random(8)
+    table = spark.createDataFrame([(i, prose(rnd, 10), s) for i in range(60) for s in "abc"], DOCS)
+    size = collections.Counter(r.source for r in corpus_pipeline.mix_sources(spark, table, "").collect())
+    assert size == {"a": 30, "b": 60, "c": 90}
