@@ -1,6 +1,6 @@
 """From raw documents to token files for training, in stages that each read what the one before has written.
 
-A stage is a function of (session, documents, folder of the input tables).
+A stage is a function of (session, documents as read from files, folder of the input tables).
 All but the last return the columns of the documents table.
 """
 

@@ -27,5 +27,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored as (``doc``, ``place``): ``place`` tells rows apart even if their ids are equal or missing."""
-    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place")), "documents")
+    """``docs`` as (``doc``, ``place``): ``place`` tells rows apart even if their ids are equal or missing.
+
+    It is a row's file and its number there, so nothing has to be stored again.
+    ``docs`` must therefore be a table as read from files, neither joined nor exploded.
+    """
+    return docs.select(F.struct("*").alias("doc"), F.struct("_metadata.file_path", "_metadata.row_index").alias("place"))

@@ -18,6 +18,7 @@ from starmart.llm.pages import main_text, with_main_text
 from starmart.llm.quality import quality_scores
 from starmart.llm.sequences import read_documents, write_sequences
 from starmart.llm.simhash import fingerprint, near_duplicate_groups, one_per_group
+from starmart.llm.storage import stored
 from starmart.llm.tokens import Encoder, count_in_chunks, with_token_counts
 from starmart.llm.toxicity import toxicity_scores
 from starmart.llm.vectors import nearest_neighbours
@@ -205,9 +206,9 @@ def test_clean_documents_stay_when_one_of_the_same_id_is_rejected(spark, scratch
     leaks = [(i, prose(rnd, 10) + " " + item, "a") for i in (None, 500)]
     spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
-    kept = corpus_pipeline.drop_toxic(spark, spark.createDataFrame(labelled + clean + toxic, DOCS), scratch)
+    kept = corpus_pipeline.drop_toxic(spark, stored(spark.createDataFrame(labelled + clean + toxic, DOCS), "documents"), scratch)
     assert {r.text for r in kept.collect()} == {t for _, t, _ in labelled[::2] + clean}
-    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(clean + leaks, DOCS), scratch)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, stored(spark.createDataFrame(clean + leaks, DOCS), "documents"), scratch)
     assert {r.text for r in kept.collect()} == {t for _, t, _ in clean}
     assert kept.columns == ["doc_id", "text", "source"]
 
@@ -222,12 +223,13 @@ def test_mix_splits_rows_with_equal_or_missing_ids(spark):
         taken[r.source] += r["size"] * r.times
         target[r.source] = r.target
     assert all(abs(taken[s] - target[s]) <= 5 for s in "abc")
-    got = [collections.Counter(corpus_pipeline.mix_sources(spark, t, "").collect()) for t in (table, table.repartition(3))]
+    got = [collections.Counter(corpus_pipeline.mix_sources(spark, stored(t, "documents"), "").collect()) for t in (table, table.repartition(3))]
     assert got[0] == got[1]
 
 
 def test_rows_of_different_sources_with_one_id_are_mixed_apart(spark):
     rnd = random.Random(8)
     table = spark.createDataFrame([(i, prose(rnd, 10), s) for i in range(60) for s in "abc"], DOCS)
+    table = stored(table, "documents")
     size = collections.Counter(r.source for r in corpus_pipeline.mix_sources(spark, table, "").collect())
     assert size == {"a": 30, "b": 60, "c": 90}
