@@ -16,7 +16,9 @@ from starmart.llm.calibration import remainder
 from starmart.llm.contamination import contaminated
 from starmart.llm.language_model import text_scores
 from starmart.llm.mixing import mix
+from starmart.llm.packing import packed, token_pieces
 from starmart.llm.pages import with_main_text
+from starmart.llm.phrases import collocations
 from starmart.llm.quality import quality_scores
 from starmart.llm.sequences import read_documents, write_sequences
 from starmart.llm.simhash import near_duplicate_groups
@@ -26,6 +28,7 @@ from starmart.llm.toxicity import toxicity_scores
 from starmart.llm.vectors import nearest_neighbours
 
 END_ID = 1  # ends each document in token files
+PACKED_END_ID = 0  # ends each document in packed sequences
 TOKEN_LIMIT = 2048  # tokens of a training sequence
 KEEP_QUALITY = 0.7  # documents are kept from this chance of good quality on
 TOXIC = 0.3  # documents are rejected from this chance of being toxic on
@@ -106,3 +109,13 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of each document and the group of near duplicates that it belongs to."""
     return near_duplicate_groups(read(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in as few full training sequences as can be found."""
+    return packed(token_pieces(read(spark, folder, "documents"), tokenizer_file(), PACKED_END_ID, TOKEN_LIMIT), TOKEN_LIMIT)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations(read(spark, folder, "documents"))
