@@ -22,8 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import max_key, number_rows
+from starmart.operators.load import STORED_ORDER, broadcast_if_small, by_month
 from starmart.operators.replay import replay_requests
-from starmart.schema import AUDIT, Star, conform
+from starmart.schema import AUDIT, PRODUCTS, Star, conform
+from starmart.sources.line_changes import PRICED, REMOVED, RESTORED, product_changes, scaled
 from starmart.sources.warehouse import Snapshot, Warehouse
 
 PRODUCT_TABLE = "products"
@@ -44,8 +46,8 @@ class ChangeResult(NamedTuple):
 
     ``changed`` tables are rewritten whole; ``appended`` rows become new
     segments of their tables; the lines of ``removed_products`` lose their
-    product, and ``repriced`` (product ids, factor) scales their lines' prices;
-    in both cases only the line segments holding such a product are rewritten.
+    product, and ``repriced`` (product ids, factor) scales their lines' prices.
+    Neither writes any line: lines are read with the changes to their products.
     """
 
     star: Star
@@ -57,20 +59,20 @@ class ChangeResult(NamedTuple):
 
 
 def publish_changes(warehouse: Warehouse, result: ChangeResult) -> Snapshot:
-    """Store ``result`` as one new version: rewrites, appended segments and nulled line products.
+    """Store ``result`` as one new version: rewrites, appended segments and changes to products.
 
-    Inserting a few sales adds segments instead of rewriting the fact tables,
-    and deleting products rewrites only the line segments that hold them.
+    Fails with :class:`ConcurrentChange` if another change was published since
+    the star that ``result`` was worked out from was read.
     """
-    tx = warehouse.begin()
+    tx = warehouse.begin(result.star.version)
     for name in result.changed:
         tx.replace(name, result.star.table(name))
     removed = result.removed_products
     if removed is not None:
-        _rewrite_line_segments(tx, removed, lambda segment: _null_line_products(segment, removed))
+        tx.append("product_changes", product_changes(removed, tx.version, REMOVED))
     if result.repriced is not None:
         products, factor = result.repriced
-        _rewrite_line_segments(tx, products, lambda segment: _reprice_lines(segment, products, factor))
+        tx.append("product_changes", product_changes(products, tx.version, PRICED, factor))
     for name, rows in (result.appended or {}).items():
         if name == "lines" and removed is not None:
             rows = _null_line_products(rows, removed)
@@ -78,17 +80,16 @@ def publish_changes(warehouse: Warehouse, result: ChangeResult) -> Snapshot:
     return tx.commit()
 
 
-def _rewrite_line_segments(tx, products: DataFrame, rewrite) -> None:
-    """Apply ``rewrite`` to the line segments that hold any of ``products``; keep the others."""
-    from starmart.operators.load import broadcast_if_small
+def settle_lines(warehouse: Warehouse) -> Snapshot:
+    """Rewrite the sale lines as they read now, by month, and forget the changes to products before.
 
-    wanted = broadcast_if_small(products.select("product_id").distinct())
-    kept = []
-    for path in tx.tables.get("lines", []):
-        segment = tx.warehouse._read("lines", [path])
-        hit = segment.select("product_id").join(wanted, "product_id", "left_semi").limit(1).count() > 0
-        kept.append(tx._write("lines", rewrite(segment), None) if hit else path)
-    tx.tables["lines"] = kept
+    Reading gets a little dearer with each change, so run this now and then,
+    for example after closing a month.  Deletes before it can't be undone.
+    """
+    tx = warehouse.begin()
+    tx.replace("lines", by_month(tx.table("lines"), tx.table("invoices")), STORED_ORDER["lines"])
+    tx.tables.pop("product_changes", None)
+    return tx.commit()
 
 
 # --- audit rows ------------------------------------------------------------------
@@ -114,8 +115,6 @@ def audit_rows(
 
 def _null_line_products(lines: DataFrame, removed: DataFrame) -> DataFrame:
     """Set product_id to NULL on the lines of the removed products (ON DELETE SET NULL)."""
-    from starmart.operators.load import broadcast_if_small
-
     gone = broadcast_if_small(removed.select(F.col("product_id").alias("_gone"), F.lit(True).alias("_is_gone")))
     joined = lines.join(gone, lines["product_id"] == gone["_gone"], "left")
     return joined.select(
@@ -191,6 +190,35 @@ def delete_dead_products(star: Star, actor: str | None = None, at: _dt.datetime
     return delete_products_audited(star, empty.join(sold, "product_id", "left_anti"), actor, at)
 
 
+class UndoRefused(RuntimeError):
+    """Deleted products can't be brought back as they were; nothing was published."""
+
+
+def undo_product_deletes(warehouse: Warehouse, log: DataFrame) -> Snapshot:
+    """Bring back the products whose deletes ``log`` holds, and link their sale lines again.
+
+    ``log`` has rows of the audit table, which stay there.  The products get
+    their logged values; changes made since the delete are kept, such as new
+    prices of other lines.  Refused if a product exists again, or if its lines
+    were settled since, as nothing tells then which lines it had.
+    """
+    tx = warehouse.begin()
+    products = tx.table("products")
+    deleted = conform(log.where(F.col("operation") == DELETE_OPERATION), PRODUCTS)
+    deleted = broadcast_if_small(deleted.distinct())
+    last = tx.table("product_changes").where(F.col("change") != PRICED).groupBy("product_id").agg(F.max_by("change", "version").alias("last"))
+    removed = last.where(F.col("last") == REMOVED)
+    twice = deleted.groupBy("product_id").count().where("count > 1").select("product_id")
+    refused = twice.union(deleted.join(products, "product_id", "left_semi").select("product_id"))
+    refused = refused.union(deleted.join(removed, "product_id", "left_anti").select("product_id"))
+    found = [str(r[0]) for r in refused.distinct().limit(5).collect()]
+    if found:
+        raise UndoRefused(f"products: can't bring back {', '.join(found)}")
+    tx.append("products", deleted)
+    tx.append("product_changes", product_changes(deleted, tx.version, RESTORED))
+    return tx.commit()
+
+
 # --- stock ---------------------------------------------------------------------------
 
 def adjust_stock(products: DataFrame, sold: DataFrame) -> DataFrame:
@@ -215,9 +243,9 @@ def reprice_brand(star: Star, brand: str = "Vela", rate: Decimal | str = Decimal
 
 def _reprice_lines(lines: DataFrame, products: DataFrame, factor: Decimal) -> DataFrame:
     """Lines with the unit price of the given products scaled by ``factor``, rounded to cents."""
-    hits = products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_hit")).distinct()
+    hits = broadcast_if_small(products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_hit")).distinct())
     joined = lines.join(hits, lines["product_id"] == hits["_pid"], "left")
-    price = F.when(F.col("_hit"), F.round(F.col("unit_price") * F.lit(factor), 2)).otherwise(F.col("unit_price"))
+    price = F.when(F.col("_hit"), scaled(F.col("unit_price"), F.lit(factor))).otherwise(F.col("unit_price"))
     return joined.select(
         "line_id", "ship_date", "invoice_id", "product_id", "quantity",
         price.cast("decimal(18,2)").alias("unit_price"), "unit_cost",
@@ -384,6 +412,7 @@ def apply_key_changes(star: Star, table: str, changes: DataFrame, key: str) -> C
         key, F.when(F.col("new_key").isNotNull(), F.col("new_key")).otherwise(F.col(key))
     ).drop("old_key", "new_key")
     tables = {table: new_parent}
+    removed = None
     counts = []
     refusals = []
     for child, column, parent_name, rule in FOREIGN_KEYS:
@@ -396,6 +425,8 @@ def apply_key_changes(star: Star, table: str, changes: DataFrame, key: str) -> C
         counts.append(affected.select(
             F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(rule).alias("rule"), "rows"
         ))
+        if column == "product_id":
+            removed = ch.select(F.col("old_key").alias("product_id"))
         if rule == "refuse":
             refusals.append(affected)
         else:
@@ -410,4 +441,5 @@ def apply_key_changes(star: Star, table: str, changes: DataFrame, key: str) -> C
     for r in refusals:
         if r.collect()[0]["rows"] > 0:
             raise KeyChangeRefused(f"{table}: referenced by rows whose key refuses the change")
-    return ChangeResult(star.replace(**tables), outcome, tuple(tables))
+    changed = tuple(name for name in tables if name != "lines" or removed is None)
+    return ChangeResult(star.replace(**tables), outcome, changed, removed_products=removed)

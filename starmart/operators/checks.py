@@ -50,31 +50,35 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def validate_star(star: Star) -> DataFrame:
-    """The load gate: lines without invoice (50001), without product (50002), with a required NULL (50003)."""
-    lines = star.lines
+def validate_star(star: Star, parents: Star | None = None) -> DataFrame:
+    """The load gate: lines without invoice (50001), without product (50002), with a required NULL (50003).
+
+    ``parents`` has the tables to look keys up in, if ``star`` holds new rows only.
+    """
+    lines, parents = star.lines, parents or star
     required = lines.agg(
         F.count_if(F.col("quantity").isNull() | F.col("unit_price").isNull() | F.col("unit_cost").isNull())
         .cast("bigint")
         .alias("violations")
     )
     return _union([
-        _rule("line_without_invoice", 50001, orphan_count(lines, star.invoices, "invoice_id", allow_null=False)),
-        _rule("line_without_product", 50002, orphan_count(lines, star.products, "product_id", allow_null=False)),
+        _rule("line_without_invoice", 50001, orphan_count(lines, parents.invoices, "invoice_id", allow_null=False)),
+        _rule("line_without_product", 50002, orphan_count(lines, parents.products, "product_id", allow_null=False)),
         _rule("required_null", 50003, required),
     ])
 
 
-def load_violations(star: Star) -> DataFrame:
-    """Every rule a load must pass: the gate plus the declared foreign keys."""
+def load_violations(star: Star, parents: Star | None = None) -> DataFrame:
+    """Every rule a load must pass: the gate plus the declared foreign keys; ``parents`` as in :func:`validate_star`."""
+    parents = parents or star
     extra = [
-        _rule("product_without_brand", 50004, orphan_count(star.products, star.brands, "brand_id")),
-        _rule("seller_without_market", 50005, orphan_count(star.sellers, star.markets, "home_market_id", "market_id")),
-        _rule("invoice_without_seller", 50006, orphan_count(star.invoices, star.sellers, "seller_id")),
-        _rule("invoice_without_customer", 50007, orphan_count(star.invoices, star.customers, "customer_id")),
-        _rule("invoice_without_market", 50008, orphan_count(star.invoices, star.markets, "market_id")),
+        _rule("product_without_brand", 50004, orphan_count(star.products, parents.brands, "brand_id")),
+        _rule("seller_without_market", 50005, orphan_count(star.sellers, parents.markets, "home_market_id", "market_id")),
+        _rule("invoice_without_seller", 50006, orphan_count(star.invoices, parents.sellers, "seller_id")),
+        _rule("invoice_without_customer", 50007, orphan_count(star.invoices, parents.customers, "customer_id")),
+        _rule("invoice_without_market", 50008, orphan_count(star.invoices, parents.markets, "market_id")),
     ]
-    return _union([validate_star(star), *extra])
+    return _union([validate_star(star, parents), *extra])
 
 
 def column_violations(star: Star) -> DataFrame:

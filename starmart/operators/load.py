@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from starmart.operators.checks import load_violations
 from starmart.operators.clean import clean_sales, type_products
 from starmart.operators.keys import max_key, number_rows
-from starmart.schema import STAR_TABLES, Star
-from starmart.sources.warehouse import Snapshot, Transaction, Warehouse
+from starmart.schema import ALL_TABLES, STAR_TABLES, Star
+from starmart.sources.warehouse import MONTH, Snapshot, Transaction, Warehouse
 
 # A dimension joined by broadcast must stay under this many rows.
 BROADCAST_ROWS = 1_000_000
@@ -150,6 +150,12 @@ def line_candidates(clean: DataFrame) -> DataFrame:
     return _copies(_line_rows(clean), ["line_id"], "one")
 
 
+def by_month(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """``lines`` with the month of their invoice, which the warehouse stores them by; NULL for lines without one."""
+    dates = invoices.select("invoice_id", F.date_format("sale_date", "yyyyMM").cast("int").alias(MONTH))
+    return lines.join(dates, "invoice_id", "left")
+
+
 def load_conflicts(clean: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Every key that would make the load fail, with the number of its different rows.
 
@@ -184,11 +190,13 @@ class StarBuilder:
         self.on_progress = on_progress
         self.base = tx.star()
         self.rows: dict[str, int] = {}
+        self.new: dict[str, list[str]] = {}
 
     def _stage(self, name: str, rows: DataFrame) -> None:
         key = STAR_TABLES[name][1]
         path = self.tx._write(name, rows, STORED_ORDER.get(name), keep=("_copies",))
-        written = self.tx.warehouse.spark.read.parquet(path)
+        schema = rows.select(key, "_copies").schema  # an empty table by month has no file to tell it
+        written = self.tx.warehouse.spark.read.schema(schema).parquet(path)
         # One small job: row count and the largest number of rows sharing a key.
         stats = written.agg(F.count(F.lit(1)).alias("n"), F.max("_copies").alias("most")).collect()[0]
         self.rows[name] = self.rows.get(name, 0) + stats["n"]
@@ -196,7 +204,8 @@ class StarBuilder:
             clashes = written.where(F.col("_copies") > 1).select(key).limit(5).collect()
             keys = ", ".join(str(r[0]) for r in clashes)
             raise LoadError(f"{name}: key with two different rows ({keys})")
-        self.tx.tables[name] = [*self.tx.tables.get(name, []), path]
+        self.new[name] = self.tx.segments(path)
+        self.tx.tables[name] = [*self.tx.tables.get(name, []), *self.new[name]]
         if self.on_progress:
             self.on_progress(name)
 
@@ -234,14 +243,19 @@ class StarBuilder:
         self._stage("invoices", _new_or_conflicting(cands, self.base.invoices, ["invoice_id"]))
 
     def lines(self) -> None:
-        self._stage("lines", _new_or_conflicting(line_candidates(self.clean), self.base.lines, ["line_id"]))
+        new = _new_or_conflicting(line_candidates(self.clean), self.base.lines, ["line_id"])
+        self._stage("lines", by_month(new, self.tx.table("invoices")) if "invoices" in self.new else new)
+
+    def added(self) -> Star:
+        """The rows that this load adds."""
+        return Star(**{name: self.tx.warehouse._read(name, self.new.get(name, [])) for name in ALL_TABLES})
 
 
 LOAD_ORDER = ("markets", "customers", "brands", "products", "sellers", "invoices", "lines")
 # Tables a table's loader reads from the same load.
 _NEEDS = {"sellers": ("markets",), "invoices": ("markets",)}
 # Tables without dependencies on each other are built concurrently, wave by wave.
-LOAD_WAVES = (("markets", "customers", "brands", "products", "lines"), ("sellers", "invoices"))
+LOAD_WAVES = (("markets",), ("customers", "brands", "products", "sellers", "invoices"), ("lines",))
 
 
 def _run_waves(builder: "StarBuilder", wanted: set[str]) -> None:
@@ -296,7 +310,8 @@ def _build(
             wanted.update(_NEEDS.get(name, ()))
         _run_waves(builder, wanted)
         if validate:
-            failed = [r for r in load_violations(tx.star()).collect() if r["violations"] > 0]
+            # Stored rows were checked when they came in, and their parents only grow in number.
+            failed = [r for r in load_violations(builder.added(), tx.star()).collect() if r["violations"] > 0]
             if failed:
                 detail = "; ".join(f"{r['rule']} ({r['code']}): {r['violations']}" for r in failed)
                 raise LoadError(f"validation failed, nothing published: {detail}")

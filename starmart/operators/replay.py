@@ -14,7 +14,7 @@ prefix sums, using two facts:
    one (the stock only falls), and there are at most ``s // v`` of them.  So
    only the first ``s // v`` occurrences of each quantity ``v <= s`` can be
    accepted, about ``s * ln(s)`` rows per product whatever the request volume;
-   only they are walked in order, one small list per product.
+   only they are walked in order, keeping no more than the stock left.
 
 Deletes and retirements are decided from the stock and the "has sold" flag
 before them; the first one that deletes the product ends its history, and
@@ -27,6 +27,9 @@ Outcomes: SELL ``accepted``/``refused``; DELETE ``deleted``/``blocked``/
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,12 +128,7 @@ def replay_requests(star: Star, requests: DataFrame) -> DataFrame:
     b2 = _running(b, {"occ": F.lit(1).cast("long")}, keys=("_vq",))
     candidate = (F.col("_vq") > 0) & (F.col("_vq") <= F.col("_sc"))
     record = candidate & (F.col("occ_incl") <= F.floor(F.col("_sc") / F.col("_vq")))
-    records = b2.where(record).groupBy("product_id", "_sc").agg(
-        F.sort_array(F.collect_list(F.struct("_mid", "_vq"))).alias("_records")
-    )
-    accepted = records.select("product_id", F.explode(_walk(F.col("_records"), F.col("_sc"))).alias("_mid")).withColumn(
-        "_acc", F.lit(True)
-    )
+    accepted = _accepted(b2.where(record).select("product_id", "_mid", "_vq", "_sc")).withColumn("_acc", F.lit(True))
     b3 = b2.join(accepted, ["product_id", "_mid"], "left").withColumn("_acc", F.coalesce("_acc", F.lit(False)))
     b3 = b3.withColumn("_aq", F.when(F.col("_acc"), F.col("_vq")).otherwise(F.lit(0).cast("long")))
 
@@ -172,14 +170,23 @@ def _outcomes(df: DataFrame, stock: Column, sold: Column, accept: Column, end: s
     )
 
 
-def _walk(records: Column, stock: Column) -> Column:
-    """Accepted records: walk (position, quantity) pairs in order, accepting while the stock covers them."""
-    init = F.struct(stock.alias("s"), F.array().cast("array<bigint>").alias("acc"))
+def _accepted(sales: DataFrame) -> DataFrame:
+    """(product_id, _mid) of the sales that the stock ``_sc`` covers, taken one by one in the order of ``_mid``.
 
-    def step(state: Column, record: Column) -> Column:
-        taken = F.struct(
-            (state["s"] - record["_vq"]).alias("s"), F.array_append(state["acc"], record["_mid"]).alias("acc")
-        )
-        return F.when(record["_vq"] <= state["s"], taken).otherwise(state)
+    Only the stock left of the product at hand is kept, so time grows with the sales and memory doesn't.
+    """
 
-    return F.aggregate(records, init, step)["acc"]
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product, left = None, 0
+        for batch in batches:
+            taken = []
+            for at, (key, quantity, stock) in enumerate(zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)))):
+                if key != product:
+                    product, left = key, stock
+                if quantity <= left:
+                    left -= quantity
+                    taken.append(at)
+            yield batch.select(["product_id", "_mid"]).take(pa.array(taken, pa.int64()))
+
+    ordered = sales.repartition("product_id").sortWithinPartitions("product_id", "_mid")
+    return ordered.mapInArrow(rows, sales.select("product_id", "_mid").schema)

@@ -96,6 +96,12 @@ INVOICE_HEADERS = _struct(
     ("customer_id", T.LongType(), False), ("market", T.StringType(), False),
 )
 
+# What happened to products after their sale lines were stored; lines are read with it.
+PRODUCT_CHANGES = _struct(
+    ("product_id", T.LongType(), False), ("version", T.LongType(), False), ("change", T.StringType(), False),
+    ("factor", T.DecimalType(18, 6), True),
+)
+
 # The seven tables a load builds, in load order, with their primary keys.
 STAR_TABLES: dict[str, tuple[T.StructType, str]] = {
     "markets": (MARKETS, "market_id"),
@@ -115,6 +121,8 @@ WAREHOUSE_TABLES: dict[str, tuple[T.StructType, str]] = {
     "waiting_lines": (LINES, "line_id"),
     "stream_epochs": (STREAM_EPOCHS, "epoch"),
     "delivered_lines": (DELIVERED_LINES, "line_id"),
+    "conflicting_lines": (DELIVERED_LINES, "line_id"),
+    "product_changes": (PRODUCT_CHANGES, "product_id"),
 }
 
 # Declared text lengths, checked by the column-violation report.
@@ -129,7 +137,7 @@ TEXT_LIMITS: dict[str, dict[str, int]] = {
 
 
 class Star(NamedTuple):
-    """The seven star tables and the audit log as DataFrames."""
+    """The seven star tables and the audit log as DataFrames, and the warehouse version that they were read from, if any."""
 
     markets: DataFrame
     customers: DataFrame
@@ -139,6 +147,7 @@ class Star(NamedTuple):
     invoices: DataFrame
     lines: DataFrame
     audit: DataFrame
+    version: int | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -148,7 +157,7 @@ class Star(NamedTuple):
 
     def register_views(self, prefix: str = "") -> None:
         """Expose every table to SQL users as a temporary view."""
-        for name in self._fields:
+        for name in ALL_TABLES:
             self.table(name).createOrReplaceTempView(prefix + name)
 
 

@@ -24,7 +24,7 @@ from starmart.sources.warehouse import Warehouse
 DELIVERY_SCHEMA = T.StructType(
     [T.StructField("delivered_on", T.DateType())] + [T.StructField(c, T.StringType()) for c in LINE_FIELDS]
 )
-_NAMED = 20  # line ids that an error message names
+_NAMED = 20  # line ids that an error message names; the table conflicting_lines has all
 
 
 def _versions(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
@@ -41,7 +41,10 @@ def _versions(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def store_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Publish the new lines of all deliveries before the first contradicting one; raise :class:`LoadError` if there is one."""
+    """Publish the new lines of all deliveries before the first contradicting one; raise :class:`LoadError` if there is one.
+
+    The lines of that delivery which differ are then the content of the table ``conflicting_lines``.
+    """
     tx = warehouse.begin()
     versions = _versions(deliveries, tx.table("delivered_lines")).persist()
     try:
@@ -49,11 +52,17 @@ def store_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
         failing = clashes.agg(F.min("first_delivered")).first()[0]
         new = versions.where("version = 1 and not stored")
         tx.append("delivered_lines", new if failing is None else new.where(F.col("first_delivered") < F.lit(failing)))
+        tx.tables.pop("conflicting_lines", None)
+        if failing is not None:
+            conflicts = tx.replace("conflicting_lines", clashes.where(F.col("first_delivered") == F.lit(failing)))
         tx.commit()
         if failing is not None:
-            ids = clashes.where(F.col("first_delivered") == F.lit(failing)).select("line_id").distinct()
+            ids = conflicts.select("line_id").distinct()
             named = ", ".join(str(r[0]) for r in ids.orderBy("line_id").limit(_NAMED).collect())
-            raise LoadError(f"delivery of {failing}: {ids.count()} lines differ from ones delivered before or with them ({named})")
+            raise LoadError(
+                f"delivery of {failing}: {ids.count()} lines differ from ones delivered before or with them ({named}); "
+                f"all are in the table conflicting_lines of {warehouse.root}"
+            )
     finally:
         versions.unpersist()
 

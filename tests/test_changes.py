@@ -128,10 +128,20 @@ def test_of_two_changes_from_one_version_the_second_fails(spark, scratch):
     with pytest.raises(ConcurrentChange):
         second.commit()
     assert wh.table("markets").count() == 3
-    wh._claim(wh.begin().version)  # a change that dies after its claim doesn't block later ones
+    wh.begin()  # a change that dies doesn't block later ones
     wh.begin().commit()
 
 
+def test_a_change_worked_out_before_another_was_published_fails(spark, scratch):
+    wh = stored_star(spark, scratch)
+    req = requests(spark, [(1, "SELL", 10, 1)])
+    early, late = (changes.register_sales(wh.star(), req) for _ in range(2))
+    changes.publish_changes(wh, early)
+    with pytest.raises(ConcurrentChange):
+        changes.publish_changes(wh, late)
+    assert wh.table("lines").count() == 7
+
+
 def _python_replay(products, sold, reqs):
     """Plain sequential replay used as the reference for the distributed one."""
     state = {pid: [True, stock, pid in sold] for pid, stock in products.items()}
@@ -210,30 +220,75 @@ def test_replay_matches_plain_python_with_a_hot_product(spark, seed):
     assert got == _python_replay(products, sold, reqs)
 
 
-def test_publishing_appends_sales_and_rewrites_only_touched_segments(spark, scratch):
+def stored_star(spark, folder):
+    """The golden star in a warehouse, its lines stored by month."""
+    from starmart.operators.load import by_month
     from starmart.schema import ALL_TABLES
-    from starmart.sources.warehouse import ConcurrentChange, Warehouse
 
-    wh = Warehouse(spark, scratch)
-    star = golden_star(spark)
+    wh, star = Warehouse(spark, folder), golden_star(spark)
     tx = wh.begin()
     for name in ALL_TABLES:
-        tx.replace(name, star.table(name))
+        tx.replace(name, by_month(star.lines, star.invoices) if name == "lines" else star.table(name))
     tx.commit()
+    return wh
+
+
+def chosen(spark, *keys):
+    return spark.createDataFrame([(k,) for k in keys], "product_id bigint")
+
+
+def test_changes_to_products_write_no_lines(spark, scratch):
+    wh = stored_star(spark, scratch)
     before = wh.current().tables["lines"]
-    # Product 14 has no lines: the lines segment is kept as it is.
-    changes.publish_changes(wh, changes.delete_products_audited(wh.star(), spark.createDataFrame([(14,)], "product_id bigint")))
-    assert wh.current().tables["lines"] == before
-    # Sales add a segment to invoices and lines.
-    req = requests(spark, [(1, "SELL", 10, 1)])
-    changes.publish_changes(wh, changes.register_sales(wh.star(), req))
-    after_sale = wh.current().tables["lines"]
-    assert after_sale[:-1] == before and len(after_sale) == 2
-    # Product 12 has line 4 in the first segment only: that segment is rewritten.
-    changes.publish_changes(wh, changes.delete_products_audited(wh.star(), spark.createDataFrame([(12,)], "product_id bigint")))
-    now = wh.current().tables["lines"]
-    assert now[0] != before[0] and now[1] == after_sale[1]
-    lines = {r.line_id: r.product_id for r in wh.table("lines").collect()}
-    assert lines[4] is None and len(lines) == 7
-    assert sorted(r.product_id for r in wh.table("audit").collect()) == [12, 14]
-    assert len({r.audit_id for r in wh.table("audit").collect()}) == 2
+    plain = golden_star(spark)
+    # The same changes to the tables in memory show what the stored lines have to read like.
+    for change in (
+        lambda star: changes.reprice_brand(star, "Cobalto", D("0.125")),
+        lambda star: changes.delete_products_audited(star, chosen(spark, 12)),
+        lambda star: changes.reprice_brand(star, "Cobalto", D("-0.5")),
+        lambda star: changes.apply_key_changes(star, "products", spark.createDataFrame([(10, 77)], "old_key bigint, new_key bigint"), "product_id"),
+    ):
+        changes.publish_changes(wh, change(wh.star()))
+        plain = change(plain).star
+        assert wh.current().tables["lines"] == before
+        assert set(wh.table("lines").collect()) == set(plain.lines.select(*wh.table("lines").columns).collect())
+    # New sales are stored as they are, whatever happened to their product before.
+    changes.publish_changes(wh, changes.register_sales(wh.star(), requests(spark, [(1, "SELL", 77, 1)])))
+    after = wh.current().tables["lines"]
+    assert after[:-1] == before
+    now = set(wh.table("lines").collect())
+    assert len(now) == 7 and 77 in {r.product_id for r in now}
+    changes.settle_lines(wh)
+    assert set(wh.table("lines").collect()) == now
+    assert "product_changes" not in wh.current().tables and not set(after) & set(wh.current().tables["lines"])
+
+
+def test_undone_deletes_bring_products_and_lines_back(spark, scratch):
+    wh = stored_star(spark, scratch)
+    products, lines = set(wh.table("products").collect()), {r.line_id: r for r in wh.table("lines").collect()}
+    deleted = changes.delete_products_audited(wh.star(), chosen(spark, 10, 14))
+    changes.publish_changes(wh, deleted)
+    changes.publish_changes(wh, changes.reprice_brand(wh.star(), "Cobalto", D("1")))
+    stored = wh.current().tables["lines"]
+    changes.undo_product_deletes(wh, deleted.outcome)
+    assert wh.current().tables["lines"] == stored and set(wh.table("products").collect()) == products
+    assert wh.table("audit").count() == 2
+    cobalto = {r.product_id for r in products if r.brand_id == 1} - {10}
+    for r in wh.table("lines").collect():
+        old = lines[r.line_id]
+        assert r == old if r.product_id not in cobalto else (r.product_id, r.unit_price) == (old.product_id, 2 * old.unit_price)
+    with pytest.raises(changes.UndoRefused):
+        changes.undo_product_deletes(wh, deleted.outcome)
+    changes.publish_changes(wh, changes.delete_products_audited(wh.star(), chosen(spark, 14)))
+    changes.settle_lines(wh)
+    with pytest.raises(changes.UndoRefused):
+        changes.undo_product_deletes(wh, deleted.outcome.where("product_id = 14"))
+
+
+def test_a_period_reads_only_its_own_line_files(spark, scratch):
+    wh = stored_star(spark, scratch)
+    months = {r.sale_date.year * 100 + r.sale_date.month for r in wh.table("invoices").collect()}
+    first = min(months)
+    files = wh.star(months=(first, first)).lines.inputFiles()
+    assert files and all(f"sale_month={first}/" in f or "HIVE_DEFAULT" in f for f in files)
+    assert len(files) < len(wh.table("lines").inputFiles())
