@@ -21,6 +21,7 @@ from starmart.operators import checks as _checks
 from starmart.operators import clean as _clean
 from starmart.operators import load as _load
 from starmart.operators.rows import append_to_table
+from starmart.plans import dashboards as _b
 from starmart.plans import documents as _d
 from starmart.plans import insights as _i
 from starmart.plans import orders as _o
@@ -28,8 +29,8 @@ from starmart.plans import refresh as _refresh
 from starmart.plans import reports as _r
 from starmart.plans import staff as _s
 from starmart.schema import Star
-from starmart.sources.layout import write_clustered
-from starmart.sources.warehouse import Snapshot, Warehouse, workspace
+from starmart.sources.layout import write_bucketed, write_clustered
+from starmart.sources.warehouse import MONTH, Snapshot, Warehouse, workspace
 
 _lock = threading.Lock()
 _published: dict[str, tuple[str, Snapshot]] = {}
@@ -74,24 +75,27 @@ def published_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return _published_load(spark, source_dir)[0]
 
 
-def published_star(spark: SparkSession, source_dir: str) -> Star:
-    """The published star loaded from ``source_dir``; later jobs of the process reuse it."""
+def published_star(spark: SparkSession, source_dir: str, months: tuple[int, int] | None = None) -> Star:
+    """The published star loaded from ``source_dir``; later jobs of the process reuse it.
+
+    With ``months``, first and last as yyyymm, it has at least the sale lines of these.
+    """
     warehouse, snapshot = _published_load(spark, source_dir)
-    return warehouse.star(snapshot)
+    return warehouse.star(snapshot, months)
 
 
 # --- Reports and views over the published star -------------------------------
 
-def _report(fn, **params):
+def _report(fn, months: tuple[int, int] | None = None, **params):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(published_star(spark, source_dir), **params)
+        return fn(published_star(spark, source_dir, months), **params)
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-monthly_profit = _report(_r.monthly_profit)
+monthly_profit = _report(_r.monthly_profit, (201601, 201603))
 product_margin = _report(_r.product_margin)
 brand_inventory_cost = _report(_r.brand_inventory_cost)
 brand_inventory = _report(_r.brand_inventory)
@@ -103,7 +107,7 @@ seller_performance = _report(_r.seller_performance)
 seller_activity = _report(_r.seller_activity)
 customer_segments = _report(_r.customer_segments)
 customer_segment_counts = _report(_r.customer_segment_counts)
-daily_profit_trend = _report(_r.daily_profit_trend)
+daily_profit_trend = _report(_r.daily_profit_trend, (201602, 201602))
 seller_pareto = _report(_r.seller_pareto)
 top_sellers = _report(_r.top_sellers)
 market_performance = _report(_r.market_performance)
@@ -390,9 +394,12 @@ def append_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("products")
 
 
-def delete_dead_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delete the products without sales and stock, logged with the current time and user; returns the log rows."""
-    wh = _branch(spark, source_dir, "dead-products")
+def delete_dead_products(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Delete the products without sales and stock, logged with the current time and user; returns the log rows.
+
+    Changes ``warehouse`` if given, where a second run finds nothing to delete, or else a copy of the published load.
+    """
+    wh = warehouse or _branch(spark, source_dir, "dead-products")
     result = _changes.delete_dead_products(wh.star())
     _changes.publish_changes(wh, result)
     return result.outcome
@@ -405,3 +412,38 @@ def register_campaign_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     result = _changes.register_sales(wh.star(), read_input(spark, source_dir, "campaign_requests"))
     _changes.publish_changes(wh, result)
     return result.outcome
+
+
+def undo_product_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete the requested products, reprice a brand, then undo the delete; returns the lines as stored at the end."""
+    wh = _branch(spark, source_dir, "undo-deletes")
+    deleted = _changes.delete_products_audited(wh.star(), _requests(spark, source_dir, "DELETE"), **REQUEST_SIGNATURE)
+    _changes.publish_changes(wh, deleted)
+    _changes.publish_changes(wh, _changes.reprice_brand(wh.star()))
+    _changes.undo_product_deletes(wh, deleted.outcome)
+    return wh.table("lines").select("line_id", "product_id", "unit_price")
+
+
+# --- Dashboards --------------------------------------------------------------------
+
+sales_subtotals = _report(_b.sales_subtotals)
+unusual_prices = _report(_b.unusual_prices)
+
+
+def store_sales_by_invoice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store invoices and lines side by side, by month and in equal buckets by invoice; returns the invoices' sums from there."""
+    star = published_star(spark, source_dir)
+    folder = f"{workspace(spark)}/starmart/sales-by-invoice-{uuid.uuid4().hex[:12]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    invoices = star.invoices.withColumn(MONTH, F.date_format("sale_date", "yyyyMM").cast("int"))
+    tables = {"invoices": invoices, "lines": _load.by_month(star.lines, star.invoices)}
+    return _b.invoice_sums(*[write_bucketed(rows, f"{folder}/{name}", MONTH, "invoice_id", buckets) for name, rows in tables.items()])
+
+
+def line_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the history of all delivered lines, and the contradictory rows to a quarantine table; returns the history."""
+    folder = f"{workspace(spark)}/starmart/line-history-{uuid.uuid4().hex[:12]}"
+    history, contradictory = _b.line_history(read_input(spark, source_dir, "line_deliveries"))
+    history.write.parquet(f"{folder}/history")
+    contradictory.write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/history")

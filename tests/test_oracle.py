@@ -7,12 +7,12 @@ from compare import assert_same
 
 from starmart import jobs
 from starmart.operators import changes_sql, load_sql
-from starmart.plans import extras_sql, insights_sql, orders_sql, reports_sql
+from starmart.plans import dashboards_sql, extras_sql, insights_sql, orders_sql, reports_sql
 
 
 def _pairs():
     pairs = {}
-    for module in (reports_sql, orders_sql, load_sql, extras_sql, insights_sql, changes_sql):
+    for module in (reports_sql, orders_sql, load_sql, extras_sql, insights_sql, changes_sql, dashboards_sql):
         for const in dir(module):
             if not const.endswith("_SQL"):
                 continue
@@ -37,7 +37,7 @@ def test_job_matches_reference_sql(spark, data_root, name):
                                   "seller_roster", "distinct_colors", "territory_revenue",
                                   "region_group_revenue", "document_product_demand", "clean_sales",
                                   "duplicate_product_ids", "orphan_requests", "mean_stock", "products_above_mean_stock",
-                                  "load_conflicts", "rejected_sales_rows"])
+                                  "load_conflicts", "rejected_sales_rows", "line_history"])
 def test_exercise_jobs_on_odd_rows(spark, data_root, name):
     src = os.path.join(data_root, "odd")
     assert_same(getattr(jobs, name)(spark, src), src, PAIRS[name])
