@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.tokens import forget_encoder
+
 #: Bytes of benchmark text that are broadcast and searched for at a time.
 BLOCK_BYTES = 32_000_000
 _REMEMBERED = 500_000
@@ -151,6 +153,7 @@ def contaminated(
         shared = spark.sparkContext.broadcast(items)
 
         def rows(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            forget_encoder()
             index = Benchmark(shared.value, shortest)
             names = ["id", *(x.split()[0] for x in _RESULT.split(", "))]
             types = [pa.int64(), *[pa.int32()] * 5]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
 from starmart.llm.storage import stored
+from starmart.llm.tokens import forget_encoder
 
 BITS = 64
 _SLICE = 1 << 15  # shingle hashes whose bits are unpacked at a time
@@ -57,6 +58,7 @@ def with_fingerprints(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     """(id, ``fingerprint`` as a signed 64-bit integer) of every document."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoder()
         for batch in batches:
             marks = [fingerprint(t, words) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(

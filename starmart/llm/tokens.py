@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 #: Words whose token ids a worker remembers; beyond it the memory starts afresh.
 REMEMBERED = 1_000_000
+_BOUNDARY = re.compile(r"\S \S+ ")  # a lone space where chunks may be spliced, and the word after it
 _SPACE = r"[\s\pZ\x{85}\x{1c}-\x{1f}]"
 #: Parts that no safe cut begins or ends: white space alone, doubled at the start, or at the end.
 _UNSAFE = rf"^$|^{_SPACE}{_SPACE}|{_SPACE}$"
@@ -50,6 +52,7 @@ class Encoder(dict):
             self.spans = lambda text: _spans(p.surface for p in model.encode(text, return_type="proto").pieces)
             pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
             self.cuts = " " if not any("▁" in p.lstrip("▁") for p in pieces) else ""
+            self.lowers, self.special, self.ends = False, [], None
             self.size = model.get_piece_size()
             self.joins = None  # the library itself puts a space before every text
         else:
@@ -63,7 +66,13 @@ class Encoder(dict):
             self.ids = lambda text: model.encode_batch_fast([text], add_special_tokens=False)[0].ids
             self.spans = lambda text: model.encode(text, add_special_tokens=False).offsets
             with open(path, encoding="utf-8") as file:
-                added = json.load(file).get("added_tokens") or []
+                settings = json.load(file)
+            added = settings.get("added_tokens") or []
+            steps = settings.get("normalizer") or {}
+            self.lowers = any(step["type"] == "Lowercase" for step in steps.get("normalizers", [steps]) if step)
+            self.special = [token["content"] for token in added]
+            suffix = settings["model"].get("end_of_word_suffix")
+            self.ends = suffix and np.array([(model.id_to_token(i) or "").endswith(suffix) for i in range(self.size)])
             words = model.pre_tokenizer.pre_tokenize_str("a b") if model.pre_tokenizer else []
             safe = len(words) == 2 and not any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in added)
             self.cuts = " \n" if safe else ""
@@ -71,6 +80,21 @@ class Encoder(dict):
     def _pack(self, text: str) -> bytes:
         return array("I", self.ids(text)).tobytes()
 
+    def _learn_words(self, rest: list[int], names: list[str], found: list) -> list[int]:
+        """Encode parts that are single words to the tokenizer, told apart by the tokens that end a word; returns all others."""
+        others = []
+        for at in range(0, len(rest), 20_000):
+            some = rest[at : at + 20_000]
+            ids = np.array(self.ids("".join([names[i] for i in some])), np.uint32)
+            borders = np.append(0, np.flatnonzero(self.ends[ids]) + 1) * 4
+            if len(borders) != len(some) + 1 or borders[-1] != 4 * len(ids):
+                others += some
+                continue
+            packed = ids.tobytes()
+            for i, (a, b) in zip(some, pairwise(borders.tolist())):
+                found[i] = packed[a:b]
+        return others
+
     def learn(self, parts: pa.StringArray) -> list[bytes | None]:
         """The ids of all different ``parts``; those not yet known are encoded as one text, which is faster than one by one."""
         if len(self) + len(parts) > REMEMBERED:
@@ -91,6 +115,9 @@ class Encoder(dict):
         if not self.joins:
             for i in rest:
                 found[i] = self._pack(names[i][1:])
+        if self.ends is not None and rest:
+            letters = pc.match_substring_regex(parts, r"^\s\pL+$").to_numpy(zero_copy_only=False)
+            rest = [i for i in rest if not letters[i]] + self._learn_words([i for i in rest if letters[i]], names, found)
         for at in range(0, len(rest) if self.joins else 0, 20_000):
             some = rest[at : at + 20_000]
             made = self.joins("".join([names[i] for i in some]))
@@ -108,8 +135,14 @@ class Encoder(dict):
 
         NULL counts as an empty text.  The texts are cut into parts and each
         different part is encoded once; a text without safe cuts is encoded whole.
+        Where the tokenizer ignores letter case, A-Z are lowered first, as that
+        leaves fewer different parts, unless a special token would appear.
         """
         texts = pc.fill_null(texts, "")
+        if self.lowers:
+            lowered = pc.ascii_lower(texts)
+            if not any(pc.any(pc.match_substring(lowered, token)).as_py() for token in self.special):
+                texts = lowered
         whole = pc.match_substring(texts, "\0").to_numpy(zero_copy_only=False) | (not self.cuts)
         marked = texts
         for space in self.cuts:
@@ -145,12 +178,17 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.
             yield batch.slice(at, rows)
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
-    """The worker's encoder for a tokenizer file, kept between tasks."""
+    """The worker's encoder for a tokenizer file, kept between tasks until :func:`forget_encoder`."""
     return Encoder(path)
 
 
+def forget_encoder() -> None:
+    """Free the words that this worker remembers; tasks that need the memory for something else begin with it."""
+    encoder.cache_clear()
+
+
 def _cut(text: str, start: int, left: list, right: list, low: int, high: int) -> tuple[int, int] | None:
     """A stable boundary in text[low:high] that both encodings share: tokens before it in each.
 
@@ -181,26 +219,27 @@ def count_in_chunks(text: str, spans, chunk: int = 16_384, overlap: int = 256) -
 
     ``spans`` gives a text's token spans.  Neighbouring chunks share
     ``overlap`` characters and are spliced at a boundary there that both
-    encodings have.  If there is none, the overlap doubles, up to the whole
-    rest of the text, so the count is always that of the whole text.
+    encodings have.  If there is none, the overlap doubles, and at last the
+    chunk is encoded anew at four times its length.  So the count is always that of
+    the whole text, and the time grows in proportion to its length.
     """
     total, start, end = 0, 0, min(len(text), chunk)
     tokens, skip = spans(text[:end]), 0
     while end < len(text):
-        width = overlap
-        while True:
-            low = max(start, end - width)
-            to = min(len(text), end + chunk)
-            right = spans(text[low:to]) if low > start else None
-            cut = _cut(text, start, tokens, right, low, end) if right else None
-            if cut and cut[0] >= skip:
-                total += cut[0] - skip
-                tokens, skip, start, end = right, cut[1], low, to
-                break
-            if low == start:  # nothing to splice at: encode this chunk and the next as one
-                tokens, end = spans(text[start:to]), to
-                break
+        width, cut = overlap, None
+        to = min(len(text), end + chunk)
+        while not cut and end - width > start and width <= 4 * chunk:
+            low = end - width
+            if _BOUNDARY.search(text, low, end):
+                right = spans(text[low:to])
+                cut = _cut(text, start, tokens, right, low, end)
             width *= 2
+        if cut and cut[0] >= skip:
+            total += cut[0] - skip
+            tokens, skip, start, end = right, cut[1], low, to
+        else:
+            end = min(len(text), start + 4 * (end - start))
+            tokens = spans(text[start:end])
     return total + len(tokens) - skip
 
 
@@ -209,7 +248,8 @@ def with_token_counts(
 ) -> DataFrame:
     """``docs`` with the number of tokens of every whole text; NULL and empty texts have none.
 
-    Texts of more than ``huge`` characters are encoded in overlapping chunks.
+    Texts of more than ``huge`` characters are encoded in overlapping chunks
+    if the tokenizer's file shows that it splits at white space first.
     A column of the same name as ``name`` is replaced.
     """
 
@@ -217,7 +257,7 @@ def with_token_counts(
         coder = encoder(tokenizer)
         for batch in slices(batches):
             texts = batch.column(1).cast(pa.string())
-            long = pc.fill_null(pc.greater(pc.utf8_length(texts), huge), False).to_numpy(zero_copy_only=False)
+            long = pc.fill_null(pc.greater(pc.utf8_length(texts), huge), False).to_numpy(zero_copy_only=False) & bool(coder.cuts)
             counts = np.zeros(len(texts), np.int64)
             counts[~long] = np.diff(coder.encode(texts.filter(pa.array(~long)))[1])
             for i in np.flatnonzero(long):

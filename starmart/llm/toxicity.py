@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.calibration import TRAINING_ROWS, calibrated, isotonic, training_labels
 from starmart.llm.storage import stored
+from starmart.llm.tokens import forget_encoder
 
 #: Digits and letters of other scripts, and the Latin letters that they resemble; l and i count as one letter.
 LOOKALIKES = {
@@ -142,6 +143,7 @@ def toxicity_scores(
     kinds = ", ".join(f"{n} {docs.schema[c].dataType.simpleString()}" for n, c in zip(names, [id_column, *keep]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoder()
         found = automaton(lexicon, exceptions)
         for batch in batches:
             *kept, texts = batch.columns
