@@ -27,7 +27,7 @@ from starmart.llm.storage import stored
 
 #: Bits of a table of known words or pairs, as a power of two; 8 MB each.
 _TABLE_BITS = 26
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 1_000_000
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
