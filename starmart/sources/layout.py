@@ -36,13 +36,13 @@ def write_bucketed(df: DataFrame, path: str, folders: str, key: str, buckets: in
     """
     spread = df.repartition(buckets, key)  # the rows of a bucket lie in one partition, so it has one file in a folder
     writer = spread.write.partitionBy(folders).bucketBy(buckets, key).sortBy(key)
-    writer.option("path", path).format("parquet").saveAsTable(_table_name(path))
-    return df.sparkSession.table(_table_name(path)).select(*df.columns)
+    writer.option("path", path).format("parquet").saveAsTable(table_name(path))
+    return df.sparkSession.table(table_name(path)).select(*df.columns)
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: str, folders: str, key: str, buckets: int) -> DataFrame:
     """A table of :func:`write_bucketed` in a session that didn't write it; ``schema`` is its columns as DDL."""
-    name = _table_name(path)
+    name = table_name(path)
     if not spark.catalog.tableExists(name):
         spark.sql(
             f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY ({folders}) "
@@ -52,5 +52,6 @@ def read_bucketed(spark: SparkSession, path: str, schema: str, folders: str, key
     return spark.table(name)
 
 
-def _table_name(path: str) -> str:
+def table_name(path: str) -> str:
+    """The catalog's name for the bucketed table at ``path``."""
     return f"stored_{hashlib.md5(path.encode()).hexdigest()}"
