@@ -5,14 +5,20 @@ more of them stand in links.  Articles are runs of dense siblings, so the
 element whose children's densities have the largest sum holds the article.
 The lowest density on the way from the body to it is the threshold: elements
 that reach it elsewhere on the page hold parts of the article too.
+
+Menus, adverts, comments and the like are left out first, by tag, role or
+name.  Names mislead: a layout called "has-sidebar" or a form around the whole
+page may hold the article, so elements that hold most of the page stay in.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,17 +32,22 @@ _INLINE = set(
 )
 #: Elements that are parts of an article, never a whole one.
 _PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption tr td th hr".split())
-#: Elements that never hold an article's text, wherever they stand.
-_ASIDE = set(
-    "head script style noscript template nav footer aside form button select textarea input iframe object svg canvas "
-    "audio video dialog menu".split()
-)
+#: Elements that never hold text of an article.
+_NO_TEXT = set("head script style noscript template button select textarea input iframe object svg canvas audio video".split())
+#: Elements that stand beside an article, unless they hold the page's main part.
+_ASIDE = set("nav footer aside dialog menu".split())
 _ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|respond|sidebar|menu|nav\w*|breadcrumbs?|"
-    r"footer|masthead|cookies?|consent|notices?|popup|modal|share|sharing|social|related|newsletter|subscribe|widget)(?:$|[\s_-])",
-    re.I,
+_COMMENTS = r"comments?|disqus|respond"
+_OTHERS = (
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|cookies?|consent|notices?|"
+    r"popup|modal|share|sharing|social|related|newsletter|subscribe|widget"
 )
+_COMMENT_NAMES = re.compile(rf"(?:^|[\s_-])(?:{_COMMENTS})(?:$|[\s_-])", re.I)
+_ASIDE_NAMES = re.compile(rf"(?:^|[\s_-])(?:{_COMMENTS}|{_OTHERS})(?:$|[\s_-])", re.I)
+_WHOLE_NAMES = re.compile(rf"(?:^|\s)(?:{_OTHERS})(?:$|\s)", re.I)
+#: What an element that seems to stand beside the article must hold to be looked at again; nothing for ``_ANY``.
+_ANY: tuple[str, ...] = ()
+_MAIN, _TITLE, _ARTICLE = ("main",), ("main", "h1"), ("main", "h1", "article")
 #: What an opening tag closes if it is still open, up to the nearest of the elements after it.
 _CLOSES = (
     {t: ({"p"}, {"td", "th", "button", "object", "caption"}) for t in (
@@ -54,12 +65,15 @@ class _Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.ends = ["#page"], [-1], [0]
-        self.aside, self.inside, self.linked = [False], [False], [False]
+        self.inside, self.linked = [False], [False]
+        self.doubts: dict[int, tuple[str, ...]] = {}
         self.texts: list[tuple[int, str]] = []
         self.open = [0]
         self.feed(html)
         self.close()
         self._leave(0)
+        self.aside = self._beside()
+        self.texts = [(node, text) for node, text in self.texts if text == " " or not self.aside[node]]
 
     def _leave(self, depth: int) -> None:
         for node in self.open[depth:]:
@@ -78,16 +92,12 @@ class _Page(HTMLParser):
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
         up, node = self.open[-1], len(self.tags)
-        aside = self.aside[up] or tag in _ASIDE or tag == "header" and not self.inside[up]
-        if attrs and not aside and tag not in ("html", "body", "article", "main"):
-            aside = any(
-                k in ("class", "id") and v and _ASIDE_NAMES.search(v) or k == "role" and v in _ASIDE_ROLES or k == "hidden"
-                for k, v in attrs
-            )
+        doubt = self._doubt(tag, attrs, self.inside[up])
+        if doubt is not None:
+            self.doubts[node] = doubt
         self.tags.append(tag)
         self.parents.append(up)
         self.ends.append(node + 1)
-        self.aside.append(bool(aside))
         self.inside.append(self.inside[up] or tag in ("article", "main"))
         self.linked.append(self.linked[up] or tag == "a")
         if tag not in _INLINE:
@@ -104,9 +114,66 @@ class _Page(HTMLParser):
             self.texts.append((self.open[-1], " "))
 
     def handle_data(self, data: str) -> None:
-        if not self.aside[self.open[-1]]:
+        if self.tags[self.open[-1]] not in _NO_TEXT:
             self.texts.append((self.open[-1], data))
 
+    @staticmethod
+    def _doubt(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> tuple[str, ...] | None:
+        """None for an element that may hold the article; otherwise what it must hold for that."""
+        if tag in _ASIDE or tag == "header" and not in_article:
+            return _MAIN
+        if tag in ("html", "body", "article", "main"):
+            return None
+        found = _ANY if tag == "form" else None
+        for name, value in attrs:
+            if name == "hidden" or name == "role" and value in _ASIDE_ROLES:
+                return _MAIN
+            if name in ("class", "id") and value and _ASIDE_NAMES.search(value):
+                own = _TITLE if _COMMENT_NAMES.search(value) else _ARTICLE if _WHOLE_NAMES.search(value) else _ANY
+                found = own if found is None or own == _TITLE else found or own
+        return found
+
+    def _beside(self) -> list[bool]:
+        """Whether each element stands beside the article, by itself or with one around it.
+
+        An element in doubt is kept if it holds more than half of the page's
+        text outside links, and four times as much as would be left without it.
+        """
+        n = len(self.tags)
+        places: dict[str, list[int]] = {t: [] for t in _ARTICLE}
+        for node, tag in enumerate(self.tags):
+            if tag in places:
+                places[tag].append(node)
+        sizes = [0] * n
+        for node, text in self.texts:
+            if not self.linked[node]:
+                sizes[node] += len(text.strip())
+
+        def holds(node: int, tag: str) -> bool:
+            return bisect(places[tag], node) < bisect(places[tag], self.ends[node] - 1)
+
+        def under(marked: set[int]) -> list[bool]:
+            out = [False] * n
+            for node in range(1, n):
+                out[node] = out[self.parents[node]] or node in marked or self.tags[node] in _NO_TEXT
+            return out
+
+        def text_up_to(left_out: list[bool]) -> list[int]:
+            return [0, *accumulate(0 if out else size for size, out in zip(sizes, left_out))]
+
+        open_ = [x for x, tags in self.doubts.items() if not tags or any(holds(x, t) for t in tags)]
+        if open_:
+            text = text_up_to(under(self.doubts.keys() - set(open_)))
+            open_ = [x for x in open_ if 2 * (text[self.ends[x]] - text[x]) > text[n]]  # each holds the next one
+        beside = under(self.doubts.keys() - set(open_))
+        if open_:
+            text = text_up_to(beside)
+            for node in open_:
+                own = text[self.ends[node]] - text[node]
+                if 4 * (text[n] - own) > own:
+                    return under(self.doubts.keys() - set(open_[: open_.index(node)]))
+        return beside
+
     def densities(self) -> list[float]:
         """Composite text density of every element."""
         n = len(self.tags)
@@ -172,7 +239,8 @@ def main_text(html: str | None) -> str:
 def with_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
     """``pages`` with the column ``html`` replaced by the main text; NULL and empty pages have an empty text."""
     kept = [c for c in pages.columns if c not in (html, name)]
-    nested = pages.select(F.struct(F.lit(0).alias("_"), *kept).alias("page"), F.col(html).alias("html"))
+    unused = "_" * (1 + max(map(len, pages.columns)))  # a struct needs a field even if no column is kept
+    nested = pages.select(F.struct(F.lit(0).alias(unused), *[F.col(f"`{c}`") for c in kept]).alias("page"), F.col(html).alias("html"))
     kind = nested.schema["page"].dataType.simpleString()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
