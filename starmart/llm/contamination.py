@@ -22,6 +22,7 @@ from starmart.llm.tokens import forget_encoder
 #: Bytes of benchmark text that are broadcast and searched for at a time.
 BLOCK_BYTES = 32_000_000
 _REMEMBERED = 500_000
+_PAIRS = 1_000_000  # common windows of a document and the benchmark that are held at a time
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _EDGES = b".,;:!?\"'()[]{}<>*|#&%$_-"
 
@@ -41,6 +42,25 @@ def window_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _longest(pairs: np.ndarray, shortest: int) -> tuple[int, int, int]:
+    """The longest run (place in the item, place in the document, words); ties go to the smallest distance of the places."""
+    diagonal = pairs[:, 1] - pairs[:, 0]
+    order = np.lexsort((pairs[:, 0], diagonal))
+    pairs, diagonal = pairs[order], diagonal[order]
+    starts = np.flatnonzero(np.append(True, (np.diff(diagonal) != 0) | (np.diff(pairs[:, 0]) != 1)))
+    lengths = np.diff(np.append(starts, len(pairs)))
+    best = int(np.argmax(lengths))
+    i, j = pairs[starts[best]].tolist()
+    return i, j, int(lengths[best]) + shortest - 1
+
+
+def _unmarked(pairs: np.ndarray, tile: tuple[int, int, int], shortest: int) -> np.ndarray:
+    """The windows that share no word with a tile."""
+    i, j, size = tile
+    free = (pairs[:, 0] + shortest <= i) | (pairs[:, 0] >= i + size)
+    return pairs[free & ((pairs[:, 1] + shortest <= j) | (pairs[:, 1] >= j + size))]
+
+
 def tiles(item: np.ndarray, doc: np.ndarray, pairs: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
     """Greedy tiles (place in the item, place in the document, words), longest first.
 
@@ -49,22 +69,53 @@ def tiles(item: np.ndarray, doc: np.ndarray, pairs: np.ndarray, shortest: int) -
     """
     found = []
     while len(pairs):
-        diagonal = pairs[:, 1] - pairs[:, 0]
-        pairs = pairs[np.lexsort((pairs[:, 0], diagonal))]
-        diagonal = pairs[:, 1] - pairs[:, 0]
-        new = np.append(True, (np.diff(diagonal) != 0) | (np.diff(pairs[:, 0]) != 1))
-        starts = np.flatnonzero(new)
-        lengths = np.diff(np.append(starts, len(pairs)))
-        best = int(np.argmax(lengths))
-        (i, j), size = pairs[starts[best]].tolist(), int(lengths[best]) + shortest - 1
+        i, j, size = tile = _longest(pairs, shortest)
         if np.array_equal(item[i : i + size], doc[j : j + size]):
-            found.append((i, j, size))
-        free = (pairs[:, 0] + shortest <= i) | (pairs[:, 0] >= i + size)
-        free &= (pairs[:, 1] + shortest <= j) | (pairs[:, 1] >= j + size)
-        pairs = pairs[free]
+            found.append(tile)
+        pairs = _unmarked(pairs, tile, shortest)
     return found
 
 
+def tiles_of_repetitive(item: np.ndarray, doc: np.ndarray, hashes: np.ndarray, shortest: int, most: int) -> list[tuple[int, int, int]]:
+    """The same tiles, with only about ``most`` common windows in memory at a time.
+
+    ``hashes`` are those of the document's windows.  Each tile is found by
+    going through the document in parts, which overlap by the item's length so
+    that every run lies whole in one of them.
+    """
+    own = window_hashes(item, shortest)
+    order = np.argsort(own, kind="stable")
+    ranked = own[order]
+    low, high = (np.searchsorted(ranked, hashes, side) for side in ("left", "right"))
+    places = np.flatnonzero(high > low)
+    low, counts = low[places], (high - low)[places]
+    ends = np.cumsum(counts)
+    marked: list[tuple[int, int, int]] = []
+    found = []
+    while True:
+        best, start = None, 0
+        while start < len(places):
+            end = max(start + 1, int(np.searchsorted(ends, ends[start] + most)))
+            upto = int(np.searchsorted(places, places[end - 1] + len(own), side="right"))
+            times = counts[start:upto]
+            inner = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            pairs = np.column_stack([order[np.repeat(low[start:upto], times) + inner], np.repeat(places[start:upto], times)])
+            for tile in marked:
+                pairs = _unmarked(pairs, tile, shortest)
+            if len(pairs):
+                tile = _longest(pairs, shortest)
+                best = min(best or tile, tile, key=lambda t: (-t[2], t[1] - t[0], t[0]))
+                if best[2] == len(item):  # no later one can come before it
+                    break
+            start = end
+        if best is None:
+            return found
+        i, j, size = best
+        if np.array_equal(item[i : i + size], doc[j : j + size]):
+            found.append(best)
+        marked.append(best)
+
+
 class Benchmark(dict):
     """Benchmark items as word ids, with an index of their windows; maps words of documents to ids, -1 if unknown."""
 
@@ -72,6 +123,7 @@ class Benchmark(dict):
         super().__init__()
         self.known: dict[bytes, int] = {}
         self.shortest = shortest
+        self.short: dict[int, list[int]] = {}  # items that are shorter than a run, by their number of words
         self.items, hashes, owners, places = [], [], [], []
         for name, text in items:
             ids = np.array([self.known.setdefault(w, len(self.known)) for w in words_of(text)], np.int64)
@@ -79,6 +131,8 @@ class Benchmark(dict):
             hashes.append(own)
             owners.append(np.full(len(own), len(self.items)))
             places.append(np.arange(len(own)))
+            if 0 < len(ids) < shortest:
+                self.short.setdefault(len(ids), []).append(len(self.items))
             self.items.append((name, ids))
         hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
         order = np.argsort(hashes, kind="stable")
@@ -97,12 +151,20 @@ class Benchmark(dict):
         words = text.lower().split() if text else []
         doc = np.fromiter((self[w] for w in words), np.int64, len(words))
         doc = doc[doc != -2]  # words of punctuation alone
+        for size, owners in self.short.items():
+            yield from self._whole(doc, size, owners)
         hashes = window_hashes(doc, self.shortest)
         low, high = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
         at = np.flatnonzero(high > low)
         if not len(at):
             return
         counts = (high - low)[at]
+        if counts.sum() > _PAIRS:
+            runs = np.unique(np.column_stack([low[at], high[at]]), axis=0)
+            for owner in np.unique(np.concatenate([np.unique(self.owners[a:b]) for a, b in runs])):
+                name, item = self.items[owner]
+                yield from self._judged(name, item, tiles_of_repetitive(item, doc, hashes, self.shortest, _PAIRS), least)
+            return
         inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         entry, place = np.repeat(low[at], counts) + inner, np.repeat(at, counts)
         owner = self.owners[entry]
@@ -112,9 +174,21 @@ class Benchmark(dict):
         for a, b in zip(borders, borders[1:]):
             name, item = self.items[owner[a]]
             marked = tiles(item, doc, np.column_stack([self.places[entry[a:b]], place[a:b]]), self.shortest)
-            covered = sum(t[2] for t in marked)
-            if covered >= least * len(item):
-                yield name, len(item), covered, len(marked), min(t[1] for t in marked), max(t[1] + t[2] for t in marked)
+            yield from self._judged(name, item, marked, least)
+
+    def _whole(self, doc: np.ndarray, size: int, owners: list[int]) -> Iterator[tuple[int, int, int, int, int, int]]:
+        """Short items that the document holds whole, each at its first place."""
+        hashes, places = np.unique(window_hashes(doc, size), return_index=True)
+        for name, item in (self.items[k] for k in owners):
+            at = np.searchsorted(hashes, window_hashes(item, size)[0])
+            if at < len(hashes) and np.array_equal(doc[places[at] : places[at] + size], item):
+                yield name, size, size, 1, int(places[at]), int(places[at]) + size
+
+    @staticmethod
+    def _judged(name: int, item: np.ndarray, marked: list[tuple[int, int, int]], least: float) -> Iterator[tuple[int, int, int, int, int, int]]:
+        covered = sum(t[2] for t in marked)
+        if marked and covered >= least * len(item):
+            yield name, len(item), covered, len(marked), min(t[1] for t in marked), max(t[1] + t[2] for t in marked)
 
 
 _RESULT = "item_id bigint, item_words int, covered_words int, tiles int, first_word int, end_word int"
@@ -141,9 +215,9 @@ def contaminated(
 ) -> DataFrame:
     """A row for each document and benchmark item of which at least the share ``least`` lies under tiles.
 
-    Items of fewer than ``shortest`` words are too common to tell anything and
-    never match, nor do NULL texts.  The benchmark is searched for in blocks
-    of bounded size, each against all documents.
+    Items of fewer than ``shortest`` words match where they occur whole.
+    Texts that are NULL or without words never match.  The benchmark is
+    searched for in blocks of bounded size, each against all documents.
     """
     spark = docs.sparkSession
     kind = docs.schema[id_column].dataType.simpleString()
