@@ -9,6 +9,7 @@ bound reaches the lower bound of enough others are compared in full.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.storage import stored
 
-_BLOCK = 8_192  # vectors searched at a time
+_BLOCK = 5_000  # vectors searched at a time
 _QUERIES = 1_024  # queries answered at a time
 
 
@@ -110,26 +111,34 @@ def nearest_neighbours(
 
     All rows are candidates but the query itself, and only of the same number
     of components.  Vectors that are NULL or zero or hold a NULL or non-finite
-    component take no part.  Each task compares one block of queries with one
-    block of candidates and keeps the nearest few.
+    component take no part.  A repeated query row is answered once, one id with
+    several vectors once for each; repeated candidates each take a rank.
+
+    The candidates are dealt into twice as many parts as the cluster has cores,
+    and the queries, copied to every part, are answered where the candidates
+    lie.  So what is shuffled grows in proportion to the data.
     """
     rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("data"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.where(_usable("data") & F.col("id").isNotNull())
-    asked = stored(_blocks(rows.where("asks").select("id", "data").coalesce(8), _QUERIES, "query"), "queries")
-    held = _blocks(rows.select("id", "data"), _BLOCK, "vector")
-    pairs = held.join(asked, "size").repartition(F.xxhash64("query_ids", "vector_ids"))
+    parts = 2 * vectors.sparkSession.sparkContext.defaultParallelism
+    asked = stored(_blocks(rows.where("asks").select("id", "data").distinct(), _QUERIES, "query"), "queries")
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    held = _blocks(rows.select("id", "data"), _BLOCK, "vector").withColumn("part", F.pmod(F.xxhash64("vector_ids"), F.lit(parts)).cast("int"))
+    pairs = held.repartition(parts, "size", "part").join(asked.repartition(parts, "size", "part").hint("merge"), ["size", "part"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 size, *packed = (c[row].as_py() for c in batch.columns)
                 own, queries, names, data = (np.frombuffer(p, t) for p, t in zip(packed, (np.int64, float, np.int64, float)))
-                found = list(nearest(queries.reshape(-1, size), names, data.reshape(-1, size), own, count))
-                asked_by = np.repeat(own, [len(ids) for _, ids, _ in found])
+                queries = queries.reshape(-1, size)
+                found = list(nearest(queries, names, data.reshape(-1, size), own, count))
+                times = [len(ids) for _, ids, _ in found]
+                asked_by, which = np.repeat(own, times), np.repeat([zlib.crc32(q) for q in queries], times)
                 ids, scores = (np.concatenate([f[k] for f in found]) for k in (1, 2))
-                yield pa.RecordBatch.from_arrays([pa.array(asked_by), pa.array(ids), pa.array(scores)], ["query_id", "id", "score"])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, (asked_by, which, ids, scores))), ["query_id", "query", "id", "score"])
 
     order = ["size", "query_ids", "query_data", "vector_ids", "vector_data"]
-    best = pairs.select(order).mapInArrow(search, "query_id bigint, id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    best = pairs.select(order).mapInArrow(search, "query_id bigint, query bigint, id bigint, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", F.col("id").alias(id_column), "score")
