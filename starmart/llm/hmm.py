@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_SEGMENT = 128  # symbols of a training segment
+_SEGMENT = 192  # symbols that are counted at a time in training
+_CONTEXT = 24  # symbols before and after them from which their states are told, too
 
 
 @dataclass
@@ -46,43 +47,50 @@ def first_model(usual: np.ndarray, states: int, seed: int = 11) -> Model:
 def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> Counts:
     """One forward-backward pass over sequences that lie one after the other in ``symbols``.
 
-    Long sequences are cut into segments of equal length, all of which count.
+    Long sequences are cut into segments, so that many symbols are computed at
+    a time.  Each begins and ends some symbols beyond what it counts, by when
+    the states no longer depend on where it was cut; so every symbol and every
+    move is counted once, those across the cuts included.
     """
     states = len(model.start)
     begins = np.cumsum(lengths) - lengths
     pieces = -(-lengths // _SEGMENT)
     inner = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    at = np.repeat(begins, pieces) + inner * _SEGMENT
-    sizes = np.minimum(_SEGMENT, np.repeat(begins + lengths, pieces) - at)
+    whole = np.repeat(lengths, pieces)
+    lead = np.where(inner > 0, _CONTEXT, 0)
+    upto = lead + np.minimum(_SEGMENT, whole - inner * _SEGMENT)
+    at = np.repeat(begins, pieces) + inner * _SEGMENT - lead
+    sizes = np.minimum(upto + _CONTEXT, np.repeat(begins + lengths, pieces) - at)
     order = np.argsort(-sizes, kind="stable")
-    at, sizes, first = at[order], sizes[order], inner[order] == 0
-    active = np.searchsorted(-sizes, -np.arange(1, _SEGMENT + 1), side="right")
-    forward, scales, emitted, steps = [], [], [], int(sizes[0]) if len(sizes) else 0
-    for t in range(steps):
-        m = active[t]
+    at, sizes, lead, upto = at[order], sizes[order], lead[order], upto[order]
+    steps = int(sizes[0]) if len(sizes) else 0
+    active = np.searchsorted(-sizes, -np.arange(1, steps + 1), side="right")
+    start = np.where(lead[:, None] > 0, 1 / states, model.start)
+    forward, scales, emitted = [], [], []
+    for t, m in enumerate(active.tolist()):
         emit = model.emits[symbols[at[:m] + t]]
-        now = emit * (model.start if t == 0 else forward[-1][:m] @ model.moves)
+        now = emit * (start if t == 0 else forward[-1][:m] @ model.moves)
         scale = now.sum(1, keepdims=True)
         now /= scale
         forward.append(now)
         scales.append(scale)
         emitted.append(emit)
     total = Counts(np.zeros(states), np.zeros((states, states)), np.zeros_like(model.emits))
-    backward = np.ones((0, states))
+    backward, counted = np.ones((0, states)), np.zeros(0, bool)
     chances, seen = [], []
     for t in range(steps - 1, -1, -1):
-        m = active[t]
-        ahead = len(backward)
+        m, ahead = active[t], len(backward)
         if ahead:
             later = emitted[t + 1] * backward / scales[t + 1]
-            total.moves += model.moves * (forward[t][:ahead].T @ later)
+            total.moves += model.moves * (forward[t][:ahead].T @ (later * counted[:, None]))
             backward = later @ model.moves.T
         backward = np.concatenate([backward, np.ones((m - ahead, states))])
-        both = forward[t] * backward
+        counted = (lead[:m] <= t) & (t < upto[:m])
+        both = (forward[t] * backward)[counted]
         chances.append(both)
-        seen.append(symbols[at[:m] + t])
+        seen.append(symbols[at[:m][counted] + t])
         if t == 0:
-            total.start += both[first].sum(0)
+            total.start += both.sum(0)  # only what begins a sequence is counted from the first symbol on
     if steps:
         chance, where = np.concatenate(chances), np.concatenate(seen)
         for k in range(states):

@@ -29,7 +29,6 @@ FREQUENT = 50_000  # words with chances of their own
 CLASSES = 512
 _FLUSH = 500_000  # counts that a task holds before it passes them on
 _CHUNK = 4_096  # symbols whose counts travel together
-_FIRST_TEXTS = 2_000  # about so many texts give the model from which the passes over all texts start
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -100,14 +99,15 @@ def _summed(parts: DataFrame, *keys: Column) -> DataFrame:
     """Vectors of equal length added up by ``chunk`` and ``keys``."""
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(v) for v in table.column("sums").to_pylist())
-        return table.slice(0, 1).select(["chunk", "part"]).append_column("sums", pa.array([total.tobytes()], pa.binary()))
+        total = sum(np.frombuffer(v, np.float32).astype(float) for v in table.column("sums").to_pylist())
+        sums = pa.array([total.astype(np.float32).tobytes()], pa.binary())
+        return table.slice(0, 1).select(["chunk", "part"]).append_column("sums", sums)
 
     return parts.groupBy("chunk", *keys).applyInArrow(add, "chunk int, part int, sums binary")
 
 
-def _pass(train: DataFrame, model: Broadcast, symbols: int, states: int) -> Counts:
-    """Expected counts over all training texts, added up in two steps so that no task gets those of all others."""
+def _pass(train: DataFrame, model: Broadcast, symbols: int, states: int, groups: int) -> Counts:
+    """Expected counts over all training texts, added up within ``groups`` of tasks first, so that no task gets those of all others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -115,15 +115,15 @@ def _pass(train: DataFrame, model: Broadcast, symbols: int, states: int) -> Coun
             found = expected_counts(model.value, *_sequences(batch.column(0)))
             total = found if total is None else total + found
         if total is not None:
-            flat = np.vstack([total.start, total.moves, total.emits])
+            flat = np.vstack([total.start, total.moves, total.emits]).astype(np.float32)
             chunks = [flat[i : i + _CHUNK].tobytes() for i in range(0, len(flat), _CHUNK)]
-            part = zlib.crc32(chunks[0]) % 64
+            part = zlib.crc32(chunks[0]) % groups
             columns = [pa.array(range(len(chunks)), pa.int32()), pa.array([part] * len(chunks), pa.int32()), pa.array(chunks)]
             yield pa.RecordBatch.from_arrays(columns, ["chunk", "part", "sums"])
 
     parts = train.select("symbols").mapInArrow(count, "chunk int, part int, sums binary")
     sums = _summed(_summed(parts, F.col("part"))).orderBy("chunk").select("sums").collect()
-    flat = np.frombuffer(b"".join(r[0] for r in sums)).reshape(-1, states) if sums else np.zeros((1 + states + symbols, states))
+    flat = np.frombuffer(b"".join(r[0] for r in sums), np.float32).astype(float).reshape(-1, states) if sums else np.zeros((1 + states + symbols, states))
     return Counts(flat[0], flat[1 : 1 + states], flat[1 + states :])
 
 
@@ -133,7 +133,7 @@ def text_scores(
     id_column: str = "doc_id",
     text: str = "text",
     states: int = 8,
-    passes: int = 2,
+    passes: int = 8,
     frequent: int = FREQUENT,
 ) -> DataFrame:
     """Log10 probabilities of every whole text under a model learned from the texts that aren't ``held_out``.
@@ -142,7 +142,11 @@ def text_scores(
     the training texts, ``train_tokens``, ``base_score``: by single words with
     one added to each count, ``score``: by the hidden Markov model).  NULL and
     empty texts consist of the end alone.  A NULL in ``held_out`` counts as false.
+    Each of the ``passes`` of training goes over all training texts.  ``frequent``
+    is the number of words with a chance of their own in each state.
     """
+    if frequent + CLASSES > 65_536:
+        raise ValueError(f"at most {65_536 - CLASSES} frequent words can be told apart, not {frequent}")
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).cast("binary").alias("text"))
     counts = stored(word_counts(rows.where(~F.col("held_out")).select("text")), "word-counts")
@@ -160,14 +164,10 @@ def text_scores(
 
     train, usual = coded.where(~F.col("held_out")), (usual + 0.5) / (usual + 0.5).sum()
     model = first_model(usual, states)
-    share = min(1.0, _FIRST_TEXTS / max(1, coded.count()))
-    some = train.where(F.abs(F.xxhash64("place") % 1_000_000) < int(share * 1_000_000)).select(F.substring("symbols", 1, 4096)).collect()
-    if some:
-        first = _sequences(pa.array([bytes(r[0]) for r in some], pa.binary()))
-        for _ in range(20):
-            model = fitted(expected_counts(model, *first), usual)
+    tasks = train.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0] or 0
     for _ in range(passes):
-        model = fitted(_pass(train, spark.sparkContext.broadcast(model), len(usual), states), usual)
+        shared = spark.sparkContext.broadcast(model)
+        model = fitted(_pass(train, shared, len(usual), states, groups=1 + int(tasks**0.5)), usual)
     final = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
