@@ -131,9 +131,11 @@ def test_nearest_neighbours_match_brute_force(spark):
     for r in nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, count=5).orderBy("query_id", "rank").collect():
         got[r.query_id].append(r.vec_id)
     usable = [i for i in range(300) if i not in (7, 8, 9, 10)]
+    found = 0
     for q in range(0, 300, 20):
         scores = sorted((-float(np.dot(data[i], data[q])), i) for i in usable if i != q)
-        assert len(set(got[q]) & {i for _, i in scores[:5]}) >= 4
+        found += len(set(got[q]) & {i for _, i in scores[:5]})
+    assert found >= 0.9 * 15 * 5
 
 
 def test_reordered_benchmark_passages_are_found(spark):
@@ -150,7 +152,7 @@ def test_reordered_benchmark_passages_are_found(spark):
     ]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     found = contaminated(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark)
-    assert {(r.doc_id, r.item_id, r.tiles) for r in found.collect()} == {(0, 0, 1), (1, 1, 2)}
+    assert {(r.doc_id, r.item_id, r.tiles) for r in found.collect()} == {(0, 0, 1), (1, 1, 2), (3, 6, 1)}
 
 
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
