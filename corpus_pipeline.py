@@ -30,9 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without the documents that give away an item of the benchmark."""
+    """Without the documents that give away an item of the benchmark; items of under five words occur by chance and reject none."""
     rows = numbered(docs)
-    return _without(rows, contaminated(rows, jobs.read(spark, folder, "benchmark"), "place", "doc.text"))
+    leaks = contaminated(rows, jobs.read(spark, folder, "benchmark"), "place", "doc.text")
+    return _without(rows, leaks.where("item_words >= 5"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
