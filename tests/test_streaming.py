@@ -133,3 +133,14 @@ def test_daily_profit_counts_lines_once_their_invoice_arrives(spark, scratch):
     with pytest.raises(Exception, match="two different headers"):
         run_sales_stream(spark, landing, wh, f"{scratch}/ckpt", daily=True)
     assert revenue() == ["40.00"]
+
+
+def test_line_stream_keeps_one_state_and_adds_no_late_repeats(spark, scratch):
+    import os
+
+    landing, wh = f"{scratch}/landing", Warehouse(spark, f"{scratch}/wh")
+    for name, lines in (("a", "12"), ("b", "113"), ("c", "214")):
+        land(spark, landing, name, *[{"line_id": line} for line in lines])
+        run_sales_stream(spark, landing, wh, f"{scratch}/ckpt")
+    assert sorted(r.line_id for r in wh.table("lines").collect()) == [1, 2, 3, 4]
+    assert [name for name in os.listdir(f"{scratch}/ckpt/state") if name.isdigit()] == ["0"]
