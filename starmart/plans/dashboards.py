@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,13 +30,23 @@ def invoice_sums(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.select(*header, *[F.coalesce(name, F.lit(0)).cast(sums.schema[name].dataType).alias(name) for name in sums.columns[1:]])
 
 
+# Subsets of month, market and brand with the other columns; those after one another share an order of rows.
+_SUBSETS = {
+    (): ("month", "market_id", "brand_id"), ("month",): ("market_id", "brand_id"), ("month", "market_id"): ("brand_id",),
+    ("market_id",): ("brand_id", "month"), ("market_id", "brand_id"): ("month",),
+    ("brand_id",): ("month", "market_id"), ("brand_id", "month"): ("market_id",),
+}
+
+
 def sales_subtotals(star: Star) -> DataFrame:
     """Sales for each subset of month, market and brand, with distinct invoices and customers.
 
     Lines shrink to one row per invoice and brand, then to one per customer,
-    month, market and brand, before the eight subsets are formed.  An invoice
-    has one month and market, so only its first brand counts it where brands
-    are summed up.
+    month, market and brand.  An invoice has one month and market, so only its
+    first brand counts it where brands are summed up.  In the same way each
+    subset has one row of a customer that counts them in a group.  All values
+    then add up, so the subsets are formed from one row per month, market and
+    brand, however many customers there are.
     """
     brands = broadcast_if_small(star.products.select("product_id", "brand_id"))
     per_brand = star.lines.join(brands, "product_id", "left").groupBy("invoice_id", "brand_id").agg(
@@ -48,12 +61,24 @@ def sales_subtotals(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("with_brand"), F.sum("first").alias("once"), F.sum("units").alias("units"),
         F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost"),
     )
+    counting = {subset: f"customers_{n}" for n, subset in enumerate(_SUBSETS)}
+    for subset, name in counting.items():
+        once = Window.partitionBy("customer_id", *subset).orderBy(*_SUBSETS[subset])
+        counts = F.col("customer_id").isNotNull() & (F.row_number().over(once) == 1)
+        per_customer = per_customer.withColumn(name, counts.cast("int"))
+    every = F.col("customer_id").isNotNull().cast("int")
+    sums = ["with_brand", "once", "units", "revenue", "cost", *counting.values()]
+    groups = per_customer.groupBy(*keys).agg(F.sum(every).alias("customers"), *[F.sum(name).alias(name) for name in sums])
+    customers = F.sum("customers")
+    for subset, name in counting.items():
+        grouped = [F.grouping(key) == int(key not in subset) for key in keys]
+        customers = F.when(reduce(and_, grouped), F.sum(name)).otherwise(customers)
     flags = [(F.grouping(key) == 0).alias(name) for key, name in zip(keys, ("by_month", "by_market", "by_brand"))]
     invoices = F.when(F.grouping("brand_id") == 0, F.sum("with_brand")).otherwise(F.sum("once"))
-    return per_customer.cube(*keys).agg(
+    return groups.cube(*keys).agg(
         *flags,
         invoices.alias("invoices"),
-        F.count_distinct("customer_id").alias("customers"),
+        customers.alias("customers"),
         F.sum("units").alias("units"),
         F.sum("revenue").cast(SUM_MONEY).alias("revenue"),
         (F.sum("revenue") - F.sum("cost")).cast(SUM_MONEY).alias("profit"),
