@@ -37,6 +37,10 @@ from pyspark.sql import types as T
 from starmart.operators.keys import placed
 from starmart.schema import Star
 
+_BLOCK = 256  # neighbouring places whose sales travel together
+_QUANTITY_BITS = 32  # a quantity is an int
+_QUANTITY = (1 << _QUANTITY_BITS) - 1
+
 ORDER = ["product_id", "requested_at", "request_id"]
 
 REPLAY_SCHEMA = T.StructType([
@@ -173,20 +177,29 @@ def _outcomes(df: DataFrame, stock: Column, sold: Column, accept: Column, end: s
 def _accepted(sales: DataFrame) -> DataFrame:
     """(product_id, _mid) of the sales that the stock ``_sc`` covers, taken one by one in the order of ``_mid``.
 
-    Only the stock left of the product at hand is kept, so time grows with the sales and memory doesn't.
+    Only the stock left of the product at hand is kept.  All sales of a product
+    are walked by one task; they come to it in blocks of neighbours, eight
+    bytes a sale, so that bringing them in order takes little memory.
     """
+    place = F.col("_mid").bitwiseAND(F.lit(_BLOCK - 1))
+    packed = F.shiftleft(place, _QUANTITY_BITS).bitwiseOR(F.col("_vq"))  # orders a block's sales by place
+    block = (F.col("_mid") - place).alias("_block")
+    blocks = sales.groupBy("product_id", block).agg(F.max("_sc").alias("_sc"), F.sort_array(F.collect_list(packed)).alias("_sales"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product, left = None, 0
         for batch in batches:
-            taken = []
-            for at, (key, quantity, stock) in enumerate(zip(*(batch.column(i).to_pylist() for i in (0, 2, 3)))):
+            products, places = [], []
+            for key, first, stock, packed in zip(*(column.to_pylist() for column in batch.columns)):
                 if key != product:
                     product, left = key, stock
-                if quantity <= left:
-                    left -= quantity
-                    taken.append(at)
-            yield batch.select(["product_id", "_mid"]).take(pa.array(taken, pa.int64()))
-
-    ordered = sales.repartition("product_id").sortWithinPartitions("product_id", "_mid")
+                for sale in packed:
+                    quantity = sale & _QUANTITY
+                    if quantity <= left:
+                        left -= quantity
+                        products.append(key)
+                        places.append(first + (sale >> _QUANTITY_BITS))
+            yield pa.RecordBatch.from_arrays([pa.array(products, pa.int64()), pa.array(places, pa.int64())], ["product_id", "_mid"])
+
+    ordered = blocks.repartition("product_id").sortWithinPartitions("product_id", "_block")
     return ordered.mapInArrow(rows, sales.select("product_id", "_mid").schema)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal as D
 
 import pytest
@@ -9,6 +10,7 @@ from golden import golden_star
 
 from starmart.operators import changes
 from starmart.operators.checks import validate_star
+from starmart.operators.replay import _accepted
 from starmart.sources.warehouse import ConcurrentChange, Warehouse
 
 REQUEST_SCHEMA = (
@@ -292,3 +294,17 @@ def test_a_period_reads_only_its_own_line_files(spark, scratch):
     files = wh.star(months=(first, first)).lines.inputFiles()
     assert files and all(f"sale_month={first}/" in f or "HIVE_DEFAULT" in f for f in files)
     assert len(files) < len(wh.table("lines").inputFiles())
+
+
+def test_sales_of_a_product_come_to_its_task_in_blocks(spark):
+    rnd = random.Random(5)  # made-up sales: product, place, quantity, stock
+    places = sorted(rnd.sample(range(3 << 33, (3 << 33) + 3000), 1500))
+    rows = [(p, m, rnd.choice([1, 3, 40, 2**31 - 1]), {1: 900, 2: 2**31 - 1}[p]) for p in (1, 2) for m in places]
+    left, expected = {1: 900, 2: 2**31 - 1}, set()
+    for product, place, quantity, _ in rows:
+        if quantity <= left[product]:
+            left[product] -= quantity
+            expected.add((product, place))
+    accepted = _accepted(spark.createDataFrame(rows, "product_id long, _mid long, _vq long, _sc long").repartition(5))
+    assert {tuple(r) for r in accepted.collect()} == expected
+    assert "collect_list" in accepted._jdf.queryExecution().optimizedPlan().toString()
