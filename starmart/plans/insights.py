@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import pct
 from starmart.schema import Star
+from starmart.sources.warehouse import workspace
 
 
 def customer_retention(star: Star) -> DataFrame:
@@ -33,16 +34,20 @@ def products_bought_together(star: Star) -> DataFrame:
     """Invoices that hold both products of each pair, and how much more often than by chance.
 
     Pairs are formed within an invoice only, whose products are few however
-    popular one of them is.
+    popular one of them is.  The numbers of invoices per product go to all tasks
+    while they are few enough, so the pairs of a popular product don't meet in one.
     """
+    from starmart.operators.load import broadcast_if_small
+
+    workspace(star.lines.sparkSession)
     baskets = star.lines.where(F.col("product_id").isNotNull()).select("invoice_id", "product_id").distinct()
     first = baskets.withColumnRenamed("product_id", "product_a")
     second = baskets.withColumnRenamed("product_id", "product_b")
     pairs = first.join(second, "invoice_id").where("product_a < product_b")
     counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("invoices"))
-    single = baskets.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    a = single.select(F.col("product_id").alias("product_a"), F.col("n").alias("_a"))
-    b = single.select(F.col("product_id").alias("product_b"), F.col("n").alias("_b"))
+    single = baskets.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("n")).checkpoint()
+    a = broadcast_if_small(single.select(F.col("product_id").alias("product_a"), F.col("n").alias("_a")))
+    b = broadcast_if_small(single.select(F.col("product_id").alias("product_b"), F.col("n").alias("_b")))
     every = star.lines.agg(F.count_distinct("invoice_id").cast("double")).scalar()
     lift = F.col("invoices") * every / (F.col("_a") * F.col("_b"))
     return counts.join(a, "product_a").join(b, "product_b").select("product_a", "product_b", "invoices", lift.alias("lift"))

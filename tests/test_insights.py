@@ -5,13 +5,14 @@ import getpass
 import os
 
 import pytest
+from golden import golden_star
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import jobs
 from starmart.operators.load import LoadError
 from starmart.operators.rows import append_to_table
-from starmart.plans.insights import forecast_daily_invoices
+from starmart.plans.insights import forecast_daily_invoices, products_bought_together
 from starmart.sources import Warehouse, read_typed_table_csv
 
 
@@ -70,3 +71,16 @@ def test_typed_table_export(spark, scratch):
     assert [r[1] for r in rows] == [' a, "b" ', None, None]
     assert [None if r[2] is None else float(r[2]) for r in rows] == [0.5, None, 7.0]
     assert [r[3] for r in rows] == [dt.date(2016, 1, 2), None, None]
+
+
+def test_pairs_of_a_popular_product_do_not_meet_in_one_task(spark):
+    star = golden_star(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        pairs = products_bought_together(star)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BroadcastHashJoin") == 2
+        assert [tuple(r) for r in pairs.collect()] == [(10, 11, 1, pytest.approx(1 * 5 / (3 * 2)))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
