@@ -57,11 +57,14 @@ def _copies(tuples: DataFrame, key: list[str], rows_per_key: str) -> DataFrame:
     many rows per key the smallest and largest value of each other column are
     compared, and whether it is NULL in some rows only.  These are aggregated
     before the one shuffle by key and take the same memory however many
-    different rows a key has.
+    different rows a key has.  Texts can't be compared in a hash table, and all
+    rows would be sorted for it; so rows with texts are deduplicated before.
     """
     if rows_per_key == "one":
         distinct = tuples.repartition(*key).distinct()
         return distinct.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    if any(kind == "string" for name, kind in tuples.dtypes if name not in key):
+        tuples = tuples.distinct()
     others = [c for c in tuples.columns if c not in key]
     ends = [f(c).alias(f"_{n}_{c}") for c in others for n, f in (("min", F.min), ("max", F.max), ("n", F.count))]
     spans = tuples.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), *ends)

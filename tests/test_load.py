@@ -3,7 +3,7 @@
 import pytest
 
 from starmart.operators.clean import clean_sales
-from starmart.operators.load import LoadError, load_star, load_summary
+from starmart.operators.load import LoadError, customer_candidates, load_star, load_summary
 from starmart.sources.files import SALES_COLUMNS
 from starmart.sources.warehouse import Warehouse
 
@@ -137,3 +137,9 @@ def test_odd_tables_load_or_fail_cleanly(spark, data_root, scratch):
         assert wh.current() is None
     else:
         assert wh.table("lines").count() > 0
+
+
+def test_repeated_texts_are_dropped_before_rows_are_sorted(spark):
+    plan = customer_candidates(clean_sales(sales(spark, {}, {}, {"line_id": "2"})))._jdf.queryExecution().sparkPlan().toString()
+    steps = [line for line in plan.split("\n") if "Aggregate" in line]
+    assert "HashAggregate" in steps[-1] and "SortAggregate" not in steps[-1]
