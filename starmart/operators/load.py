@@ -293,7 +293,8 @@ def stage_clean_sales(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
     if source.rdd.getNumPartitions() < slots:
         source = source.repartition(slots)
     path = f"{tx.folder}/_clean"
-    clean_sales(source).write.mode("errorifexists").parquet(path)
+    # Products come from their own file, so their names in the sales rows aren't needed.
+    clean_sales(source).drop("product").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

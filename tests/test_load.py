@@ -3,7 +3,7 @@
 import pytest
 
 from starmart.operators.clean import clean_sales
-from starmart.operators.load import LoadError, customer_candidates, load_star, load_summary
+from starmart.operators.load import LoadError, customer_candidates, load_star, load_summary, stage_clean_sales
 from starmart.sources.files import SALES_COLUMNS
 from starmart.sources.warehouse import Warehouse
 
@@ -143,3 +143,8 @@ def test_repeated_texts_are_dropped_before_rows_are_sorted(spark):
     plan = customer_candidates(clean_sales(sales(spark, {}, {}, {"line_id": "2"})))._jdf.queryExecution().sparkPlan().toString()
     steps = [line for line in plan.split("\n") if "Aggregate" in line]
     assert "HashAggregate" in steps[-1] and "SortAggregate" not in steps[-1]
+
+
+def test_staged_sales_leave_out_what_no_table_takes(spark, scratch):
+    staged = stage_clean_sales(Warehouse(spark, f"{scratch}/wh").begin(), sales(spark, {}))
+    assert "product" not in staged.columns and staged.count() == 1
