@@ -44,5 +44,6 @@ def clean_decimal(c: Column | str, precision: int, scale: int) -> Column:
     A thousands separator (``1.234,56``) makes the value NULL rather than
     guessing which mark is the decimal one.
     """
-    t = F.translate(F.trim(_col(c)), ",", ".")
+    # replace() works on the text's bytes; translate() looks up every character and is several times slower.
+    t = F.replace(F.trim(_col(c)), F.lit(","), F.lit("."))
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(T.DecimalType(precision, scale)))

@@ -26,6 +26,12 @@ def test_clean_decimal_commas_and_thousands(spark):
     assert got == [D("12.50"), None, D("-0.01"), None, None, None, D("3.14")]
 
 
+def test_clean_decimal_replaces_commas_without_looking_up_every_character(spark):
+    df = one_column(spark, ["7,25", ",5", "1,2,3", "", None]).select(clean_decimal("v", 18, 2))
+    assert [r[0] for r in df.collect()] == [D("7.25"), None, None, None, None]
+    assert "translate(" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_clean_date_strict_calendar(spark):
     df = one_column(spark, ["2016-02-29", "2016-02-30", "05/03/2016", " 2016-03-01 ", "2016-2-3", "2016-02"])
     got = [str(r[0]) if r[0] else None for r in df.select(clean_date("v")).collect()]
